@@ -1,0 +1,31 @@
+"""Joins against a side whose size is checked before it is broadcast.
+
+A lookup side such as a list of rejected datasets or of run configurations is usually tiny,
+but its size grows with the data, so it is never broadcast on trust. :func:`checked_join`
+counts the side first (one small aggregate job) and broadcasts it only when it holds at most
+``max_rows`` rows; beyond that the join stays a shuffle join, where adaptive execution can
+still split a partition that a hot key makes large.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup side that is broadcast; a few MB for the narrow key tables used here.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def checked_join(
+    big: DataFrame,
+    small: DataFrame,
+    on: Sequence[str] | str,
+    how: str = "inner",
+    max_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """``big.join(small, on, how)``, broadcasting ``small`` only when its row count is bounded."""
+    n = small.count()
+    side = F.broadcast(small) if n <= max_rows else small
+    return big.join(side, on if isinstance(on, str) else list(on), how)
