@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trikit.functions.coloring import P, check_num_colors, color_of, with_colorings
+from trikit.functions.joins import checked_join
 from trikit.operators.coloring import triangles_by_color, triangles_by_color_all_trials
 from trikit.operators.edges import _keys, fill_keys, simple_edges
 from trikit.operators.triangles import _closed_wedges, oriented_adjacency
@@ -136,6 +137,40 @@ def mono_counts_by_trial(
     return rep.groupBy(*keys, "trial").agg(*aggs)
 
 
+def mono_counts_by_config(
+    edges: DataFrame,
+    configs: DataFrame,
+    keys: Sequence[str] | str | None = None,
+    is_simple: bool = False,
+) -> DataFrame:
+    """``(*keys, num_colors, trial, mono)``: same-colour triangles under per-key colourings.
+
+    ``configs`` holds ``(*keys, num_colors, trial, a, b)``: the colourings each key is to be
+    evaluated under, so different graphs may use different colour counts and numbers of
+    trials in one plan. The triangle core runs once per key; each closed wedge row meets the
+    configurations of its key through a size-checked broadcast join and counts, per
+    configuration, the third vertices that share the colour of both wedge ends. Every
+    configuration gets a row, 0 when no triangle is monochromatic.
+    """
+    keys = _keys(keys)
+    if not keys:
+        raise ValueError("mono_counts_by_config needs key columns shared by edges and configs")
+    simple = edges.select(*keys, "u", "v") if is_simple else simple_edges(edges, keys)
+    adj = oriented_adjacency(simple, keys)
+    closed = _closed_wedges(adj, keys, with_source=True).where(F.size("common") > 0)
+    cfg = configs.select(*keys, F.col("num_colors").cast("bigint").alias("num_colors"), "trial", "a", "b")
+    rep = checked_join(closed, cfg, keys)
+    a, b, c = F.col("a"), F.col("b"), F.col("num_colors")
+    rs, rt = _residue(F.col("s"), a, b), _residue(F.col("t"), a, b)
+    rep = rep.select(*keys, "num_colors", "trial", "common", (rs % c).alias("cs"), (rt % c).alias("ct"), "a", "b")
+    mono = F.when(
+        F.col("cs") == F.col("ct"),
+        F.size(F.filter("common", lambda w: (_residue(w, a, b) % c) == F.col("cs"))),
+    ).otherwise(0)
+    counts = rep.groupBy(*keys, "num_colors", "trial").agg(F.sum(mono).cast("bigint").alias("mono"))
+    return fill_keys(counts, cfg, [*keys, "num_colors", "trial"], ["mono"])
+
+
 def _fill_trials(counts: DataFrame, edges: DataFrame, colorings: DataFrame, keys: list[str], key_table) -> DataFrame:
     base = key_table if key_table is not None else edges
     all_keys = with_colorings(base.select(*keys).distinct(), colorings).select(*keys, "trial")
@@ -208,6 +243,7 @@ __all__ = [
     "approx_trials",
     "median_triangle_estimate",
     "mono_counts_by_trial",
+    "mono_counts_by_config",
     "estimate_error",
     "estimate_sweep",
     "color_of",
