@@ -74,8 +74,11 @@ def approx_trials(
     est = per_class.groupBy(*keys, "trial").agg(
         (F.sum("triangles") * _scale(num_colors)).cast("bigint").alias("estimate")
     )
-    base = key_table if key_table is not None else edges
-    all_keys = with_colorings(base.select(*keys).distinct(), colorings)
+    if keys:
+        base = key_table if key_table is not None else edges
+        all_keys = with_colorings(base.select(*keys).distinct(), colorings)
+    else:
+        all_keys = colorings.select("trial", "a", "b")
     out = all_keys.join(est, [*keys, "trial"], "left")
     return out.select(
         *keys, "trial", "a", "b", F.coalesce("estimate", F.lit(0).cast("bigint")).alias("estimate")
@@ -172,8 +175,11 @@ def mono_counts_by_config(
 
 
 def _fill_trials(counts: DataFrame, edges: DataFrame, colorings: DataFrame, keys: list[str], key_table) -> DataFrame:
-    base = key_table if key_table is not None else edges
-    all_keys = with_colorings(base.select(*keys).distinct(), colorings).select(*keys, "trial")
+    if keys:
+        base = key_table if key_table is not None else edges
+        all_keys = with_colorings(base.select(*keys).distinct(), colorings).select(*keys, "trial")
+    else:
+        all_keys = colorings.select("trial")
     value_cols = [c for c in counts.columns if c not in (*keys, "trial")]
     return fill_keys(counts, all_keys, [*keys, "trial"], value_cols)
 
@@ -238,7 +244,46 @@ def estimate_sweep(
     )
 
 
+def estimate_error_by_colors(
+    edges: DataFrame,
+    colorings: DataFrame,
+    color_counts: Sequence[int],
+    keys: Sequence[str] | str | None = None,
+    key_table: DataFrame | None = None,
+) -> DataFrame:
+    """``(*keys, num_colors, exact, median_estimate, rel_error)`` for several colour counts.
+
+    One pass of the triangle core gives the exact count and, per colouring and colour count,
+    the monochromatic triangles; ``rel_error = |median - exact| / exact`` is null when the
+    graph has no triangle and 0 for ``C = 1``.
+    """
+    keys = _keys(keys)
+    counts = _fill_trials(mono_counts_by_trial(edges, colorings, color_counts, keys), edges, colorings, keys, key_table)
+    stacked = counts.select(
+        *keys,
+        "triangles",
+        F.explode(F.array(*[
+            F.struct(F.lit(c).alias("num_colors"), (F.col(f"mono_{c}") * _scale(c)).cast("bigint").alias("estimate"))
+            for c in color_counts
+        ])).alias("e"),
+    )
+    out = stacked.groupBy(*keys, F.col("e.num_colors").alias("num_colors")).agg(
+        F.max("triangles").cast("bigint").alias("exact"),
+        F.median("e.estimate").cast("double").alias("median_estimate"),
+    )
+    return out.select(
+        *keys,
+        "num_colors",
+        "exact",
+        "median_estimate",
+        F.when(F.col("exact") > 0, F.abs(F.col("median_estimate") - F.col("exact")) / F.col("exact"))
+        .cast("double")
+        .alias("rel_error"),
+    )
+
+
 __all__ = [
+    "estimate_error_by_colors",
     "approx_triangle_count",
     "approx_trials",
     "median_triangle_estimate",
