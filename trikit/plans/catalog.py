@@ -499,3 +499,16 @@ def triangle_report(
         "graph_id", "method", "dataset", "num_edges", "num_colors", "repetitions",
         F.when(F.col("method") == "exact", F.col("exact")).otherwise(F.col("median")).alias("triangles"),
     )
+
+
+TRIANGLE_REPORT_SQL = f"""
+WITH {_SIMPLE}, {_TRI}, {_TRIALS},
+n AS (SELECT graph_id, count(*) AS c FROM tri GROUP BY graph_id),
+m AS (SELECT graph_id, median(estimate) AS med FROM trials GROUP BY graph_id),
+e AS (SELECT graph_id, count(*) AS k FROM graph_edges GROUP BY graph_id)
+SELECT g.graph_id, x.method, g.name AS dataset, CAST(coalesce(e.k, 0) AS BIGINT) AS num_edges,
+       4 AS num_colors, 16 AS repetitions,
+       CAST(CASE WHEN x.method = 'exact' THEN coalesce(n.c, 0) ELSE coalesce(m.med, 0) END AS DOUBLE) AS triangles
+FROM graphs g CROSS JOIN (VALUES ('exact'), ('approx')) x(method)
+LEFT JOIN e USING (graph_id) LEFT JOIN n USING (graph_id) LEFT JOIN m USING (graph_id)
+"""
