@@ -19,6 +19,7 @@ from trikit.operators import coloring as col_ops
 from trikit.operators import edges as edge_ops
 from trikit.operators import estimate as est_ops
 from trikit.operators import triangles as tri_ops
+from trikit.operators.report import graph_triangle_summary as _summary
 from trikit.sources import tables
 
 KEY = ["graph_id"]
@@ -512,3 +513,21 @@ SELECT g.graph_id, x.method, g.name AS dataset, CAST(coalesce(e.k, 0) AS BIGINT)
 FROM graphs g CROSS JOIN (VALUES ('exact'), ('approx')) x(method)
 LEFT JOIN e USING (graph_id) LEFT JOIN n USING (graph_id) LEFT JOIN m USING (graph_id)
 """
+
+
+def graph_triangle_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows, simple edges and exact triangles of every catalogued graph, 0 when empty."""
+    edges = tables.graph_edges(spark, tables_dir)
+    out = _summary(edges, KEY)
+    return edge_ops.fill_keys(out, tables.graphs(spark, tables_dir), KEY, ["raw_edges", "simple_edges", "triangles"])
+
+
+GRAPH_TRIANGLE_SUMMARY_SQL = f"""
+WITH {_SIMPLE}, {_TRI},
+r AS (SELECT graph_id, count(*) AS k FROM graph_edges GROUP BY graph_id),
+s AS (SELECT graph_id, count(*) AS k FROM simple GROUP BY graph_id),
+n AS (SELECT graph_id, count(*) AS k FROM tri GROUP BY graph_id)
+SELECT g.graph_id, CAST(coalesce(r.k, 0) AS BIGINT) AS raw_edges, CAST(coalesce(s.k, 0) AS BIGINT) AS simple_edges,
+       CAST(coalesce(n.k, 0) AS BIGINT) AS triangles
+FROM graphs g LEFT JOIN r USING (graph_id) LEFT JOIN s USING (graph_id) LEFT JOIN n USING (graph_id)
+"""
