@@ -84,9 +84,10 @@ def test_all_graphs_under_keys(spark):
     raw = {r["name"]: r["num_edges"] for r in edge_count(edges, "name", key_table=keys).collect()}
     assert raw == {n: g[1] for n, g in GRAPHS.items()}
     colorings = colorings_frame(spark, TRIALS)
-    est = approx_trials(edges, colorings, 4, "name", key_table=keys).collect()
-    got = {(r["name"], r["trial"]): r["estimate"] for r in est}
-    assert got == {(n, t): g[4][t] for n, g in GRAPHS.items() for t in range(5)}
+    for plan in ("sparsify", "count_once"):
+        est = approx_trials(edges, colorings, 4, "name", key_table=keys, plan=plan).collect()
+        got = {(r["name"], r["trial"]): r["estimate"] for r in est}
+        assert got == {(n, t): g[4][t] for n, g in GRAPHS.items() for t in range(5)}, plan
 
 
 def test_two_estimate_plans_agree(spark):

@@ -61,19 +61,36 @@ def approx_trials(
     num_colors: int,
     keys: Sequence[str] | str | None = None,
     key_table: DataFrame | None = None,
+    plan: str = "auto",
 ) -> DataFrame:
     """``(*keys, trial, a, b, estimate)``: one estimate per key and stored colouring.
 
     Every colouring of the table runs in the same plan with the trial as a key; trials never
     share state because each row carries its own ``a`` and ``b``. A trial that finds no
     same-colour triangle still gets its row with estimate 0.
+
+    Two plans give identical numbers. ``'sparsify'`` filters the edges to same-colour pairs
+    per trial and counts inside each colour class: about ``T / C`` times the edges pass
+    through the triangle core, each class a ``1 / C`` slice, so its work is roughly
+    ``T / sqrt(C)`` times one exact count. ``'count_once'`` runs the core once and colours
+    each closed wedge under every trial in a map-side aggregate. ``'auto'`` counts the
+    (small) colourings table and picks ``count_once`` when ``T > sqrt(C)``.
     """
     check_num_colors(num_colors)
     keys = _keys(keys)
-    per_class = triangles_by_color_all_trials(edges, colorings, num_colors, keys)
-    est = per_class.groupBy(*keys, "trial").agg(
-        (F.sum("triangles") * _scale(num_colors)).cast("bigint").alias("estimate")
-    )
+    if plan == "auto":
+        n = colorings.count()
+        plan = "count_once" if n * n > num_colors else "sparsify"
+    if plan == "count_once":
+        counts = _fill_trials(mono_counts_by_trial(edges, colorings, [num_colors], keys), edges, colorings, keys, key_table)
+        est = counts.select(*keys, "trial", (F.col(f"mono_{num_colors}") * _scale(num_colors)).cast("bigint").alias("estimate"))
+    elif plan == "sparsify":
+        per_class = triangles_by_color_all_trials(edges, colorings, num_colors, keys)
+        est = per_class.groupBy(*keys, "trial").agg(
+            (F.sum("triangles") * _scale(num_colors)).cast("bigint").alias("estimate")
+        )
+    else:
+        raise ValueError(f"plan must be 'auto', 'sparsify' or 'count_once', got {plan!r}")
     if keys:
         base = key_table if key_table is not None else edges
         all_keys = with_colorings(base.select(*keys).distinct(), colorings)
@@ -91,6 +108,7 @@ def median_triangle_estimate(
     num_colors: int,
     keys: Sequence[str] | str | None = None,
     key_table: DataFrame | None = None,
+    plan: str = "auto",
 ) -> DataFrame:
     """``(*keys, estimate)``: the median over all colourings, zero estimates included.
 
@@ -98,7 +116,7 @@ def median_triangle_estimate(
     of the two middle values (``percentile_approx`` would not).
     """
     keys = _keys(keys)
-    trials = approx_trials(edges, colorings, num_colors, keys, key_table)
+    trials = approx_trials(edges, colorings, num_colors, keys, key_table, plan)
     return trials.groupBy(*keys).agg(F.median("estimate").cast("double").alias("estimate"))
 
 

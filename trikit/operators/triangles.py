@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trikit.functions.coloring import color_of, sorted_triple
+from trikit.functions.lineage import materialize
 from trikit.operators.edges import _keys, fill_keys, simple_edges
 
 
@@ -45,7 +46,8 @@ def oriented_adjacency(simple: DataFrame, keys: Sequence[str] | str | None = Non
     """``(*keys, s, out)``: each vertex with its out-neighbours in ascending ``(degree, id)``.
 
     ``simple`` holds ``(*keys, u, v)`` with each undirected pair once. Vertices without
-    out-neighbours get no row.
+    out-neighbours get no row. The result is materialized in the checkpoint folder (see
+    :mod:`trikit.functions.lineage`), so building it runs one job.
     """
     keys = _keys(keys)
     deg = (
@@ -65,11 +67,14 @@ def oriented_adjacency(simple: DataFrame, keys: Sequence[str] | str | None = Non
         .otherwise(F.struct(du_.alias("d"), u.alias("id")))
         .alias("t"),
     )
-    return (
+    adj = (
         oriented.groupBy(*keys, "s")
         .agg(F.array_sort(F.collect_list("t")).alias("out"))
         .select(*keys, "s", F.transform("out", lambda r: r["id"]).alias("out"))
     )
+    # The wedge step reads the adjacency twice; writing it once keeps both reads from
+    # repeating the scan, the deduplication and the degree joins of the raw edges.
+    return materialize(adj)
 
 
 def _closed_wedges(adj: DataFrame, keys: list[str], with_source: bool) -> DataFrame:
