@@ -177,8 +177,14 @@ def mono_counts_by_config(
     if not keys:
         raise ValueError("mono_counts_by_config needs key columns shared by edges and configs")
     simple = edges.select(*keys, "u", "v") if is_simple else simple_edges(edges, keys)
-    adj = oriented_adjacency(simple, keys)
-    closed = _closed_wedges(adj, keys, with_source=True).where(F.size("common") > 0)
+    closed = _closed_wedges(oriented_adjacency(simple, keys), keys, with_source=True)
+    return mono_counts_from_wedges(closed, configs, keys)
+
+
+def mono_counts_from_wedges(closed: DataFrame, configs: DataFrame, keys: Sequence[str] | str) -> DataFrame:
+    """:func:`mono_counts_by_config` from closed wedge rows ``(*keys, s, t, common)``."""
+    keys = _keys(keys)
+    closed = closed.where(F.size("common") > 0)
     cfg = configs.select(*keys, F.col("num_colors").cast("bigint").alias("num_colors"), "trial", "a", "b")
     rep = checked_join(closed, cfg, keys)
     a, b, c = F.col("a"), F.col("b"), F.col("num_colors")
