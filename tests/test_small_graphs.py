@@ -151,3 +151,15 @@ def test_null_endpoints_count_as_rows_only(spark):
     assert edge_count(edges).first()["num_edges"] == 5
     assert triangle_count(edges).first()["triangles"] == 1
     assert simple_edges(edges).where(F.col("u").isNull() | F.col("v").isNull()).count() == 0
+
+
+def test_exact_count_is_the_same_under_every_colouring(spark):
+    from trikit import exact_triangle_count
+
+    edges = _keyed(spark)
+    plain = {r["name"]: r["triangles"] for r in exact_triangle_count(edges, keys="name").collect()}
+    for a, b in TRIALS[:3]:
+        split = {r["name"]: r["triangles"] for r in exact_triangle_count(edges, a, b, 4, "name").collect()}
+        assert split == plain
+    assert plain == {n: g[3] for n, g in GRAPHS.items() if g[0]}
+    assert exact_triangle_count(_edges(spark, []), 1, 0, 3).first()["triangles"] == 0

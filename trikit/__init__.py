@@ -8,7 +8,7 @@ Spark's own expressions, so Catalyst plans the work and no Python runs per row.
 
 from trikit.functions.coloring import Coloring, color_of, colorings_frame, draw_colorings
 from trikit.operators.edges import edge_count, graph_dirt_summary, simple_edges, vertices
-from trikit.operators.triangles import list_triangles, triangle_count, triangles_by_color_triple
+from trikit.operators.triangles import exact_triangle_count, list_triangles, triangle_count, triangles_by_color_triple
 from trikit.operators.coloring import (
     color_class_load,
     color_triple_edges,
@@ -23,9 +23,12 @@ from trikit.operators.estimate import (
     approx_triangle_count,
     approx_trials,
     estimate_error,
+    estimate_error_by_colors,
     estimate_sweep,
     median_triangle_estimate,
 )
+from trikit.operators.report import graph_triangle_summary, triangle_report
+from trikit.sources.edge_text import read_edges
 
 __all__ = [
     "Coloring",
@@ -36,6 +39,7 @@ __all__ = [
     "graph_dirt_summary",
     "simple_edges",
     "vertices",
+    "exact_triangle_count",
     "list_triangles",
     "triangle_count",
     "triangles_by_color_triple",
@@ -52,4 +56,8 @@ __all__ = [
     "estimate_error",
     "estimate_sweep",
     "median_triangle_estimate",
+    "estimate_error_by_colors",
+    "graph_triangle_summary",
+    "triangle_report",
+    "read_edges",
 ]

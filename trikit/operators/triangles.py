@@ -210,3 +210,29 @@ def mono_color(src: Column, dst: Column, a, b, num_colors) -> tuple[Column, Colu
     cs = color_of(src, a, b, num_colors)
     cd = color_of(dst, a, b, num_colors)
     return (cs == cd), cs
+
+
+def exact_triangle_count(
+    edges: DataFrame,
+    a=None,
+    b=None,
+    num_colors: int | None = None,
+    keys: Sequence[str] | str | None = None,
+) -> DataFrame:
+    """``(*keys, triangles)``: the exact count, optionally as the sum of a colour split.
+
+    Without a colouring this is :func:`triangle_count`. With one (``a``, ``b`` and
+    ``num_colors``) it sums :func:`triangles_by_color_triple`, which gives the same number
+    for every colouring because each triangle falls in exactly one sorted colour triple; a
+    key with rows but no triangle gets 0.
+    """
+    keys = _keys(keys)
+    if a is None and b is None and num_colors is None:
+        return triangle_count(edges, keys)
+    if a is None or b is None or num_colors is None:
+        raise ValueError("give a, b and num_colors together, or none of them")
+    split = triangles_by_color_triple(edges, a, b, num_colors, keys)
+    total = split.groupBy(*keys).agg(F.sum("triangles").cast("bigint").alias("triangles"))
+    if not keys:
+        return total.select(F.coalesce("triangles", F.lit(0).cast("bigint")).alias("triangles"))
+    return fill_keys(total, edges.select(*keys), keys, ["triangles"])
