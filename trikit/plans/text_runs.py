@@ -3,7 +3,9 @@
 The command-line runs count triangles of text datasets: ``C`` colours, ``R`` repetitions and
 the method ``F`` (0 approximate, 1 exact). Parameters are validated before anything is read;
 every dataset is validated line by line and one with any bad line produces no report row.
-All datasets are counted in one plan, keyed by ``dataset``.
+All datasets are counted in one plan, keyed by ``dataset``. The per-dataset verdicts are
+a small table computed once and stored, so the rejection of bad datasets and the raw line
+counts both read it instead of parsing the lines again.
 
 Each ``*_SQL`` constant states in DuckDB SQL what the job of the same name returns, over
 views named after the tables; the tests compare the two.
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trikit.functions.coloring import check_num_colors
+from trikit.functions.lineage import materialize
 from trikit.operators import estimate as est_ops
 from trikit.operators import triangles as tri_ops
 from trikit.operators.edges import fill_keys
@@ -55,10 +58,11 @@ def exact_text_report(lines: DataFrame, num_colors: int = NUM_COLORS, repetition
     repetitions the run asks for.
     """
     check_run_params(num_colors, repetitions, 1)
-    edges = edge_text.accepted_lines(lines)
+    verdicts = materialize(edge_text.dataset_validation(lines))
+    edges = edge_text.accepted_lines(lines, verdicts)
     if swap:
         edges = edges.select("dataset", F.col("dst").alias("src"), F.col("src").alias("dst"))
-    counts = edge_text.line_counts(lines)
+    counts = edge_text.line_counts(lines, verdicts)
     tri = tri_ops.triangle_count(edges, KEY)
     return _report(counts, tri, num_colors, repetitions, "exact")
 
@@ -67,8 +71,9 @@ def approx_text_report(lines: DataFrame, colorings: DataFrame, num_colors: int =
     """Approximate report row per accepted dataset: the median of trials ``0 .. R-1``."""
     check_run_params(num_colors, repetitions, 0)
     used = colorings.where(F.col("trial") < repetitions)
-    edges = edge_text.accepted_lines(lines)
-    counts = edge_text.line_counts(lines)
+    verdicts = materialize(edge_text.dataset_validation(lines))
+    edges = edge_text.accepted_lines(lines, verdicts)
+    counts = edge_text.line_counts(lines, verdicts)
     med = est_ops.median_triangle_estimate(edges, used, num_colors, KEY, key_table=counts)
     return _report(counts, med, num_colors, repetitions, "approx")
 
