@@ -148,12 +148,15 @@ def mono_counts_by_trial(
     rep = with_colorings(closed, colorings)
     a, b = F.col("a"), F.col("b")
     rs, rt = _residue(F.col("s"), a, b), _residue(F.col("t"), a, b)
-    rep = rep.select(*keys, "trial", "common", rs.alias("rs"), rt.alias("rt"), "a", "b")
-    aggs = [F.sum(F.size("common")).cast("bigint").alias("triangles")]
+    # The hash residues of the third vertices are computed once per row and trial; each
+    # colour count then only reduces them modulo C.
+    rw = F.transform("common", lambda w: _residue(w, a, b))
+    rep = rep.select(*keys, "trial", F.size("common").alias("n"), rs.alias("rs"), rt.alias("rt"), rw.alias("rw"))
+    aggs = [F.sum("n").cast("bigint").alias("triangles")]
     for c in color_counts:
         cl = F.lit(c).cast("bigint")
         same_st = (F.col("rs") % cl) == (F.col("rt") % cl)
-        mono = F.size(F.filter("common", lambda w: (_residue(w, a, b) % cl) == (F.col("rs") % cl)))
+        mono = F.size(F.filter("rw", lambda r: (r % cl) == (F.col("rs") % cl)))
         aggs.append(F.sum(F.when(same_st, mono).otherwise(0)).cast("bigint").alias(f"mono_{c}"))
     return rep.groupBy(*keys, "trial").agg(*aggs)
 
