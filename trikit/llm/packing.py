@@ -204,7 +204,8 @@ class WordEncoder:
         for i in alone:
             joined[i] = ""
         texts = [f" {_MARK} ".join(joined[i : i + together]) + f" {_MARK}" for i in range(0, len(joined), together)]
-        found = [np.array(e.ids, np.int64) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # One text at a time, since an encoding takes far more memory than its ids.
+        found = [np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int64) for text in texts]
         ids = np.concatenate(found) if found else np.zeros(0, np.int64)
         marks = np.flatnonzero(ids == self.mark)
         bounds = np.concatenate(([0], marks + 1 - np.arange(1, len(marks) + 1)))
