@@ -98,21 +98,19 @@ def mixed(docs: DataFrame, dimensions: dict[str, Column], text_column: str = "te
     cells = materialize(keyed.groupBy(*[F.col(f"{mix}.{name}").alias(name) for name in dimensions]).agg(F.sum(f"{mix}.tokens").alias("tokens")))
     goals = {name: (targets or {}).get(name, tempered_targets(cells, name)) for name in dimensions}
     rates = materialize(sampling_rates(rake(cells, goals)))
-    cell = F.struct(*[F.col(name) for name in dimensions]).alias("_cell")
     size = rates.agg(F.sum(F.lit(64) + sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in dimensions), F.lit(0)))).first()[0] or 0
-    rates = rates.select(F.xxhash64(*dimensions).alias("_hash"), cell, "rate")
-    salt = F.lit(0)
-    if size <= BROADCAST_BYTES:
-        rates = F.broadcast(rates.withColumn("_salt", F.lit(0)))
-    else:
-        rates = rates.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        salt = F.pmod(F.xxhash64(id_column), F.lit(SALTS)).cast("int")
+    salts = 1 if size <= BROADCAST_BYTES else SALTS
+    found = free_name(keyed, "found")
+    cell = F.struct(*[F.col(name) for name in dimensions]).alias("cell")
+    salted = rates.select(cell, "rate", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
+    rates = salted.select(F.struct(F.xxhash64("cell").alias("hash"), "salt", "cell", "rate").alias(found))
+    rates = F.broadcast(rates) if salts == 1 else rates
     own = F.struct(*[F.col(f"{mix}.{name}").alias(name) for name in dimensions])
-    on = (F.xxhash64(*[F.col(f"{mix}.{name}") for name in dimensions]) == rates["_hash"]) & (salt == rates["_salt"]) & own.eqNullSafe(rates["_cell"])
+    salt = F.pmod(F.xxhash64(id_column), F.lit(salts)).cast("int")
+    on = (F.xxhash64(own) == F.col(f"{found}.hash")) & (salt == F.col(f"{found}.salt")) & own.eqNullSafe(F.col(f"{found}.cell"))
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_column)), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    joined = keyed.join(rates, on)
-    found = F.struct(f"{mix}.*", F.col("rate"), (draw < F.col("rate")).alias("sampled"))
-    return joined.select(*[F.col(c) for c in docs.columns], found.alias(mix))
+    rate = F.col(f"{found}.rate")
+    return keyed.join(rates, on).withColumn(mix, F.struct(f"{mix}.*", rate.alias("rate"), (draw < rate).alias("sampled"))).drop(found)
 
 
 def default_dimensions(docs: DataFrame) -> dict[str, Column]:
