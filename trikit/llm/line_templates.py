@@ -33,29 +33,30 @@ VARIABLE = "<*>"
 
 
 def _masked(line: Column) -> Column:
-    return F.transform(words(line), lambda word: F.when(word.rlike("[0-9]"), F.lit(VARIABLE)).otherwise(word))
+    mask = lambda word: F.when(word.rlike("[0-9]"), F.lit(VARIABLE)).otherwise(word)
+    return F.when(line.rlike("[0-9]"), F.transform(words(line), mask)).otherwise(words(line))
 
 
 def _lines(docs: DataFrame, text_column: str) -> DataFrame:
-    """``row_id, text_hash, leaf, line, words``: each different line of a text once, without blank ones.
-
-    ``leaf`` and ``line`` are hashes of the path in the tree and of all masked words.
-    """
+    """``row_id, text_hash, text``: each different line of a text once."""
     texts = docs.select(F.monotonically_increasing_id().alias("row_id"), whole_text(text_column).alias("text"))
-    lines = texts.select("row_id", F.xxhash64("text").alias("text_hash"), F.explode(F.array_distinct(F.split("text", "\n"))).alias("text"))
-    masked = computed_once(lines, words=_masked(F.col("text"))).filter(F.size("words") > 0)
-    return masked.select("row_id", "text_hash", _leaf("words").alias("leaf"), F.xxhash64("words").alias("line"), "words")
+    return texts.select("row_id", F.xxhash64("text").alias("text_hash"), F.explode(F.array_distinct(F.split("text", "\n"))).alias("text"))
 
 
-def _leaf(tokens: str) -> Column:
-    return F.xxhash64(F.size(tokens), *[F.get(tokens, F.lit(i)) for i in range(LEADING_WORDS)])
+def _placed(lines: DataFrame) -> DataFrame:
+    """Adds ``words``, ``leaf`` and ``line``: the masked words, and hashes of their path and of all of them."""
+    masked = computed_once(lines, words=_masked(F.col("text"))).filter(F.size("words") > 0)
+    path = [F.get("words", F.lit(i)) for i in range(LEADING_WORDS)]
+    return masked.withColumns({"leaf": F.xxhash64(F.size("words"), *path), "line": F.xxhash64("words")})
 
 
 def recurring_lines(lines: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     """``leaf, line, template`` of the lines whose template recurs in ``min_texts`` different texts."""
     texts = lambda rows, *keys: rows.groupBy(*keys, "text_hash").agg(F.min("row_id").alias("row_id"))
-    leaves = materialize(texts(lines, "leaf").groupBy("leaf").count().filter(F.col("count") >= min_texts).select("leaf"))
-    crowded = lines.select("leaf", "line", "text_hash", "words").join(leaves, "leaf")
+    placed_lines = _placed(lines)
+    leaves = materialize(texts(placed_lines, "leaf").groupBy("leaf").count().filter(F.col("count") >= min_texts).select("leaf"))
+    # Texts of lines are far smaller in a shuffle than arrays of their words.
+    crowded = _placed(placed_lines.select("leaf", "text_hash", "text").join(leaves, "leaf").drop("leaf"))
     per_text = crowded.groupBy("leaf", "line", "text_hash").agg(F.first("words").alias("words"))
     distinct = materialize(per_text.groupBy("leaf", "line").agg(F.count("*").alias("texts"), F.first("words").alias("words")))
     placed = distinct.select("leaf", "line", "texts", F.posexplode("words").alias("at", "word"))
@@ -78,7 +79,7 @@ def drop_recurring_lines(docs: DataFrame, text_column: str = "text", min_texts:
     """
     lines = _lines(docs, text_column)
     boilerplate = recurring_lines(lines, min_texts).select("leaf", "line")
-    hits = lines.select("row_id", "leaf", "line").join(boilerplate, ["leaf", "line"]).groupBy("row_id").agg(F.collect_set("line").alias("hits"))
+    hits = _placed(lines).select("row_id", "leaf", "line").join(boilerplate, ["leaf", "line"]).groupBy("row_id").agg(F.collect_set("line").alias("hits"))
     row, found, all_lines, stay = (free_name(docs, name) for name in ("row_id", "hits", "all_lines", "stay"))
     hits = hits.select(F.col("row_id").alias(row), F.col("hits").alias(found))
     joined = docs.withColumn(row, F.monotonically_increasing_id()).join(hits, row, "left")
