@@ -18,6 +18,7 @@ from trikit import (
     simple_edges,
     triangle_count,
 )
+from trikit.functions.coloring import draw_colorings
 from trikit.operators.report import triangle_report
 
 TRIALS = [(1237, 4321), (5003, 77), (7919, 2024), (311, 6007), (2719, 3141)]
@@ -163,3 +164,12 @@ def test_exact_count_is_the_same_under_every_colouring(spark):
         assert split == plain
     assert plain == {n: g[3] for n, g in GRAPHS.items() if g[0]}
     assert exact_triangle_count(_edges(spark, []), 1, 0, 3).first()["triangles"] == 0
+
+
+def test_thousands_of_colorings(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 3), (1, 3), (3, 4)], "src long, dst long")
+    colorings = draw_colorings(spark, 5000, seed=3)
+    rows = approx_trials(edges, colorings, 2).collect()
+    color = lambda r, x: (r["a"] * x + r["b"]) % 8191 % 2
+    assert len(rows) == 5000
+    assert all(r["estimate"] == (4 if len({color(r, x) for x in (1, 2, 3)}) == 1 else 0) for r in rows)

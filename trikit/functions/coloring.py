@@ -21,10 +21,6 @@ from pyspark.sql import functions as F
 # Prime modulus of the colouring hash; a is drawn from [1, P - 1] and b from [0, P - 1].
 P = 8191
 
-# Upper bound on the number of colourings applied in one plan. Every edge is repeated once
-# per colouring before the colour filter, so this bounds that fan-out.
-MAX_COLORINGS = 4096
-
 
 @dataclass(frozen=True)
 class Coloring:
@@ -91,8 +87,8 @@ def draw_colorings(spark: SparkSession, repetitions: int, seed: int | None = Non
     once here, never with ``rand()`` inside the plan, so a vertex keeps its colour on every
     row and on every task retry.
     """
-    if repetitions < 1 or repetitions > MAX_COLORINGS:
-        raise ValueError(f"repetitions must lie in [1, {MAX_COLORINGS}], got {repetitions}")
+    if repetitions < 1:
+        raise ValueError(f"repetitions must be at least 1, got {repetitions}")
     rng = random.Random(seed)
     rows = []
     for t in range(repetitions):
@@ -114,19 +110,16 @@ def coloring_params(colorings: DataFrame) -> Column:
 
     The table is evaluated once as a scalar subquery and shipped to the tasks with the plan,
     so applying every colouring to an edge table is a row expansion (``explode``) inside one
-    codegen stage rather than a join. The table is a parameter list; a size guard fails the
-    query instead of silently fanning every edge out more than ``MAX_COLORINGS`` times.
+    codegen stage rather than a join. The table is a parameter list of a few bytes per
+    repetition, of any length.
     """
-    arr = colorings.select(
+    return colorings.select(
         F.array_sort(F.collect_list(F.struct(
             F.col("trial").cast("int").alias("trial"),
             F.col("a").cast("bigint").alias("a"),
             F.col("b").cast("bigint").alias("b"),
         )))
     ).scalar()
-    return F.when(F.size(arr) <= MAX_COLORINGS, arr).otherwise(
-        F.raise_error(F.lit(f"more than {MAX_COLORINGS} colourings in one plan"))
-    )
 
 
 def with_colorings(df: DataFrame, colorings: DataFrame) -> DataFrame:

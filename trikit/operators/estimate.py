@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trikit.functions.coloring import P, check_num_colors, color_of, with_colorings
-from trikit.functions.joins import checked_join
 from trikit.operators.coloring import triangles_by_color, triangles_by_color_all_trials
 from trikit.operators.edges import _keys, fill_keys, simple_edges
 from trikit.operators.triangles import _closed_wedges, oriented_adjacency
@@ -61,7 +60,7 @@ def approx_trials(
     num_colors: int,
     keys: Sequence[str] | str | None = None,
     key_table: DataFrame | None = None,
-    plan: str = "auto",
+    plan: str = "sparsify",
 ) -> DataFrame:
     """``(*keys, trial, a, b, estimate)``: one estimate per key and stored colouring.
 
@@ -69,18 +68,14 @@ def approx_trials(
     share state because each row carries its own ``a`` and ``b``. A trial that finds no
     same-colour triangle still gets its row with estimate 0.
 
-    Two plans give identical numbers. ``'sparsify'`` filters the edges to same-colour pairs
-    per trial and counts inside each colour class: about ``T / C`` times the edges pass
-    through the triangle core, each class a ``1 / C`` slice, so its work is roughly
-    ``T / sqrt(C)`` times one exact count. ``'count_once'`` runs the core once and colours
-    each closed wedge under every trial in a map-side aggregate. ``'auto'`` counts the
-    (small) colourings table and picks ``count_once`` when ``T > sqrt(C)``.
+    Two plans give identical numbers. The default, ``'sparsify'``, filters the edges to same-colour pairs
+    per trial and counts inside each colour class: about ``T / C`` times the edges and
+    ``T / C**2`` times the wedges pass through the triangle core. ``'count_once'`` runs the
+    core once and colours each closed wedge under every trial in a map-side aggregate, which
+    pays off for very many trials.
     """
     check_num_colors(num_colors)
     keys = _keys(keys)
-    if plan == "auto":
-        n = colorings.count()
-        plan = "count_once" if n * n > num_colors else "sparsify"
     if plan == "count_once":
         counts = _fill_trials(mono_counts_by_trial(edges, colorings, [num_colors], keys), edges, colorings, keys, key_table)
         est = counts.select(*keys, "trial", (F.col(f"mono_{num_colors}") * _scale(num_colors)).cast("bigint").alias("estimate"))
@@ -90,7 +85,7 @@ def approx_trials(
             (F.sum("triangles") * _scale(num_colors)).cast("bigint").alias("estimate")
         )
     else:
-        raise ValueError(f"plan must be 'auto', 'sparsify' or 'count_once', got {plan!r}")
+        raise ValueError(f"plan must be 'sparsify' or 'count_once', got {plan!r}")
     if keys:
         base = key_table if key_table is not None else edges
         all_keys = with_colorings(base.select(*keys).distinct(), colorings)
@@ -108,7 +103,7 @@ def median_triangle_estimate(
     num_colors: int,
     keys: Sequence[str] | str | None = None,
     key_table: DataFrame | None = None,
-    plan: str = "auto",
+    plan: str = "sparsify",
 ) -> DataFrame:
     """``(*keys, estimate)``: the median over all colourings, zero estimates included.
 
@@ -189,7 +184,7 @@ def mono_counts_from_wedges(closed: DataFrame, configs: DataFrame, keys: Sequenc
     keys = _keys(keys)
     closed = closed.where(F.size("common") > 0)
     cfg = configs.select(*keys, F.col("num_colors").cast("bigint").alias("num_colors"), "trial", "a", "b")
-    rep = checked_join(closed, cfg, keys)
+    rep = closed.join(cfg, list(keys))
     a, b, c = F.col("a"), F.col("b"), F.col("num_colors")
     rs, rt = _residue(F.col("s"), a, b), _residue(F.col("t"), a, b)
     rep = rep.select(*keys, "num_colors", "trial", "common", (rs % c).alias("cs"), (rt % c).alias("ct"), "a", "b")
