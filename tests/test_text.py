@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from trikit.functions.parsing import edge_fields, strict_long
+from trikit.functions.parsing import strict_long, with_edge_fields
 from trikit.plans import text_runs
 from trikit.sources import edge_text
+from trikit.sources.published import job_dir, published
 
 GOOD = {
     "1,2": (1, 2),
@@ -32,8 +33,7 @@ BAD = [
 
 def test_line_verdicts(spark):
     rows = [(k,) for k in GOOD] + [(b,) for b in BAD]
-    df = spark.createDataFrame(rows, "line STRING").select("line", edge_fields("line").alias("f"))
-    got = {r["line"]: r["f"] for r in df.collect()}
+    got = {r["line"]: r for r in with_edge_fields(spark.createDataFrame(rows, "line STRING")).collect()}
     for line, (s, d) in GOOD.items():
         assert got[line]["ok"] and (got[line]["src"], got[line]["dst"]) == (s, d), repr(line)
     for line in BAD:
@@ -105,10 +105,29 @@ def test_ingest_rerun_writes_no_duplicates(spark, scratch):
     lines = _lines(spark, FILES)
     out = os.path.join(scratch, "ingest")
     for _ in range(2):
-        paths = edge_text.ingest_edge_lines(lines, out)
-    assert spark.read.parquet(paths["edges"]).count() == 9
-    assert spark.read.parquet(paths["quarantine"]).count() == 2
-    assert [r["dataset"] for r in spark.read.parquet(paths["rejected"]).collect()] == ["/in/bad"]
+        written = edge_text.ingest_edge_lines(lines, out)
+    for name, table in written.items():
+        assert sorted(published(spark, f"{out}/{name}").collect()) == sorted(table.collect())
+    assert written["edges"].count() == 9
+    assert written["quarantine"].count() == 2
+    assert [r["dataset"] for r in written["rejected"].collect()] == ["/in/bad"]
+
+
+def test_runs_publish_reports_and_failed_datasets(spark, sf_small):
+    for job in (text_runs.exact_triangle_run, text_runs.approx_triangle_run):
+        for _ in range(2):
+            report = job(spark, sf_small)
+        folder = job_dir(spark, job.__name__, sf_small)
+        assert sorted(published(spark, f"{folder}/reports").collect()) == sorted(report.collect())
+        verdicts = text_runs.edge_dataset_validation(spark, sf_small).where("NOT accepted")
+        assert sorted(published(spark, f"{folder}/failed").select("dataset").collect()) == sorted(verdicts.select("dataset").collect())
+
+
+def test_edges_survive_text_files(spark, scratch):
+    rows = [(1, 1, 2), (1, 1, 2), (1, 3, 3), (2, -(2**63), 2**63 - 1), (2, 0, -7)]
+    edges = spark.createDataFrame([*rows, (2, None, 5), (3, 4, None)], "graph_id BIGINT, src BIGINT, dst BIGINT")
+    edge_text.write_edges(edges, f"{scratch}/edges", "graph_id")
+    assert sorted(tuple(r) for r in edge_text.read_edges(spark, f"{scratch}/edges").collect()) == sorted(rows)
 
 
 def test_read_edges_from_files(spark, scratch):

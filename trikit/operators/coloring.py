@@ -201,17 +201,15 @@ def sparsification_ratio(
 
     ``rows_in`` counts rows with both ends non-null; ``rows_kept`` those whose ends share a
     colour. Self-loops always survive, so loop-rich graphs keep more than ``1 / C``. Rows are
-    first reduced to per-pair counts, then every colouring is applied to the pairs, so the
-    fan-out over colourings is paid per distinct pair, not per raw row.
+    coloured and counted where they are read; only one small row per key and trial is shuffled.
     """
     keys = _keys(keys)
     s, d = F.col("src"), F.col("dst")
-    per_pair = _non_null(edges).groupBy(*keys, "src", "dst").agg(F.count(F.lit(1)).alias("n"))
-    rep = with_colorings(per_pair, colorings)
+    rep = with_colorings(_non_null(edges), colorings)
     same = color_of(s, F.col("a"), F.col("b"), num_colors) == color_of(d, F.col("a"), F.col("b"), num_colors)
     out = rep.groupBy(*keys, "trial").agg(
-        F.sum("n").cast("bigint").alias("rows_in"),
-        F.sum(F.when(same, F.col("n")).otherwise(0)).cast("bigint").alias("rows_kept"),
+        F.count(F.lit(1)).alias("rows_in"),
+        F.count(F.when(same, 1)).alias("rows_kept"),
     )
     return out.select(
         *keys,

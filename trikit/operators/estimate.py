@@ -139,7 +139,7 @@ def mono_counts_by_trial(
         check_num_colors(c)
     simple = edges.select(*keys, "u", "v") if is_simple else simple_edges(edges, keys)
     adj = oriented_adjacency(simple, keys)
-    closed = _closed_wedges(adj, keys, with_source=True).where(F.size("common") > 0)
+    closed = _closed_wedges(adj, keys, with_source=True)
     rep = with_colorings(closed, colorings)
     a, b = F.col("a"), F.col("b")
     rs, rt = _residue(F.col("s"), a, b), _residue(F.col("t"), a, b)
@@ -156,33 +156,15 @@ def mono_counts_by_trial(
     return rep.groupBy(*keys, "trial").agg(*aggs)
 
 
-def mono_counts_by_config(
-    edges: DataFrame,
-    configs: DataFrame,
-    keys: Sequence[str] | str | None = None,
-    is_simple: bool = False,
-) -> DataFrame:
+def mono_counts_from_wedges(closed: DataFrame, configs: DataFrame, keys: Sequence[str] | str) -> DataFrame:
     """``(*keys, num_colors, trial, mono)``: same-colour triangles under per-key colourings.
 
-    ``configs`` holds ``(*keys, num_colors, trial, a, b)``: the colourings each key is to be
-    evaluated under, so different graphs may use different colour counts and numbers of
-    trials in one plan. The triangle core runs once per key; each closed wedge row meets the
-    configurations of its key through a size-checked broadcast join and counts, per
-    configuration, the third vertices that share the colour of both wedge ends. Every
-    configuration gets a row, 0 when no triangle is monochromatic.
+    ``closed`` holds closed wedges ``(*keys, s, t, common)``. ``configs`` holds
+    ``(*keys, num_colors, trial, a, b)``: the colourings each key is to be evaluated under, so
+    different graphs may use different colour counts and numbers of trials in one plan. Every
+    configuration gets a row, 0 when no triangle has one colour.
     """
     keys = _keys(keys)
-    if not keys:
-        raise ValueError("mono_counts_by_config needs key columns shared by edges and configs")
-    simple = edges.select(*keys, "u", "v") if is_simple else simple_edges(edges, keys)
-    closed = _closed_wedges(oriented_adjacency(simple, keys), keys, with_source=True)
-    return mono_counts_from_wedges(closed, configs, keys)
-
-
-def mono_counts_from_wedges(closed: DataFrame, configs: DataFrame, keys: Sequence[str] | str) -> DataFrame:
-    """:func:`mono_counts_by_config` from closed wedge rows ``(*keys, s, t, common)``."""
-    keys = _keys(keys)
-    closed = closed.where(F.size("common") > 0)
     cfg = configs.select(*keys, F.col("num_colors").cast("bigint").alias("num_colors"), "trial", "a", "b")
     rep = closed.join(cfg, list(keys))
     a, b, c = F.col("a"), F.col("b"), F.col("num_colors")
@@ -206,6 +188,21 @@ def _fill_trials(counts: DataFrame, edges: DataFrame, colorings: DataFrame, keys
     return fill_keys(counts, all_keys, [*keys, "trial"], value_cols)
 
 
+def trial_estimates(
+    edges: DataFrame,
+    colorings: DataFrame,
+    num_colors: int,
+    keys: Sequence[str] | str | None = None,
+    key_table: DataFrame | None = None,
+) -> DataFrame:
+    """``(*keys, trial, exact, estimate)``: each trial's estimate beside the exact count, from one listing."""
+    check_num_colors(num_colors)
+    keys = _keys(keys)
+    counts = _fill_trials(mono_counts_by_trial(edges, colorings, [num_colors], keys), edges, colorings, keys, key_table)
+    estimate = (F.col(f"mono_{num_colors}") * _scale(num_colors)).cast("bigint").alias("estimate")
+    return counts.select(*keys, "trial", F.col("triangles").alias("exact"), estimate)
+
+
 def estimate_error(
     edges: DataFrame,
     colorings: DataFrame,
@@ -217,13 +214,9 @@ def estimate_error(
 
     ``rel_error = |median - exact| / exact``, null when the graph has no triangle.
     """
-    check_num_colors(num_colors)
     keys = _keys(keys)
-    counts = _fill_trials(mono_counts_by_trial(edges, colorings, [num_colors], keys), edges, colorings, keys, key_table)
-    est = (F.col(f"mono_{num_colors}") * _scale(num_colors)).cast("bigint")
-    per = counts.select(*keys, "triangles", est.alias("estimate"))
-    out = per.groupBy(*keys).agg(
-        F.max("triangles").alias("exact"),
+    out = trial_estimates(edges, colorings, num_colors, keys, key_table).groupBy(*keys).agg(
+        F.max("exact").alias("exact"),
         F.median("estimate").cast("double").alias("median_estimate"),
         F.min("estimate").alias("min_estimate"),
         F.max("estimate").alias("max_estimate"),
@@ -310,7 +303,7 @@ __all__ = [
     "approx_trials",
     "median_triangle_estimate",
     "mono_counts_by_trial",
-    "mono_counts_by_config",
+    "mono_counts_from_wedges",
     "estimate_error",
     "estimate_sweep",
     "color_of",

@@ -15,8 +15,8 @@ Why this shape holds at scale:
 * The work is the classic ``O(m^1.5)`` bound of degree-ordered triangle listing, and only
   the suffixes of the out-lists travel through the shuffle; rows with an empty suffix are
   dropped before it.
-* Degrees are a partial aggregate. The two degree joins and the closing join are equi-joins
-  on vertex keys that adaptive execution can split when one vertex carries many rows.
+* Degrees are a partial aggregate. In the degree joins and the closing join both sides come
+  straight from a shuffle, so adaptive execution splits a vertex that carries many rows.
 * Everything is built from Spark expressions (``collect_list``, ``posexplode``, ``slice``,
   ``array_intersect``), so no Python runs per row.
 
@@ -28,7 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trikit.functions.coloring import color_of, sorted_triple
@@ -42,6 +42,23 @@ def _simple(edges: DataFrame, keys: list[str], is_simple: bool) -> DataFrame:
     return simple_edges(edges, keys)
 
 
+def degrees(simple: DataFrame, keys: list[str]) -> DataFrame:
+    """``(*keys, x, d)``: the number of simple edges at every vertex."""
+    ends = simple.select(*keys, F.explode(F.array("u", "v")).alias("x"))
+    return ends.groupBy(*keys, "x").agg(F.count(F.lit(1)).alias("d"))
+
+
+def with_degree(edges: DataFrame, deg: DataFrame, keys: list[str], end: str, name: str) -> DataFrame:
+    """``edges`` with the degree of the vertex in column ``end`` as column ``name``.
+
+    Adaptive execution splits a hub's edges over many tasks only where both sides of a join
+    come straight from a shuffle. Degrees are already grouped by vertex, so Spark would join
+    them in place; the hash as a further join column gives them a shuffle of their own.
+    """
+    own = deg.select(*keys, F.col("x").alias(end), F.hash("x").alias("_hash"), F.col("d").alias(name))
+    return edges.withColumn("_hash", F.hash(end)).join(own, [*keys, end, "_hash"]).drop("_hash")
+
+
 def oriented_adjacency(simple: DataFrame, keys: Sequence[str] | str | None = None) -> DataFrame:
     """``(*keys, s, out)``: each vertex with its out-neighbours in ascending ``(degree, id)``.
 
@@ -50,14 +67,8 @@ def oriented_adjacency(simple: DataFrame, keys: Sequence[str] | str | None = Non
     :mod:`trikit.functions.lineage`), so building it runs one job.
     """
     keys = _keys(keys)
-    deg = (
-        simple.select(*keys, F.explode(F.array("u", "v")).alias("x"))
-        .groupBy(*keys, "x")
-        .agg(F.count(F.lit(1)).alias("d"))
-    )
-    du = deg.select(*keys, F.col("x").alias("u"), F.col("d").alias("du"))
-    dv = deg.select(*keys, F.col("x").alias("v"), F.col("d").alias("dv"))
-    e = simple.join(du, [*keys, "u"]).join(dv, [*keys, "v"])
+    deg = degrees(simple, keys)
+    e = with_degree(with_degree(simple, deg, keys, "u", "du"), deg, keys, "v", "dv")
     u, v, du_, dv_ = F.col("u"), F.col("v"), F.col("du"), F.col("dv")
     forward = (du_ < dv_) | ((du_ == dv_) & (u < v))
     oriented = e.select(
@@ -78,19 +89,25 @@ def oriented_adjacency(simple: DataFrame, keys: Sequence[str] | str | None = Non
 
 
 def _closed_wedges(adj: DataFrame, keys: list[str], with_source: bool) -> DataFrame:
-    """``(*keys, [s,] t, common)``: per oriented edge ``s -> t``, the third vertices closing it."""
+    """``(*keys, [s,] t, common)``: per oriented edge ``s -> t``, the third vertices closing it.
+
+    Edges that close no triangle have no row. The intersection leaves through a one-element
+    generator, so the filter on its size reads it; pushed into the join, the filter would
+    compute it a second time.
+    """
     pos_t = adj.select(*keys, "s", "out", F.posexplode("out").alias("pos", "t"))
     rest = F.slice("out", F.col("pos") + 2, F.size("out"))
     wedges = pos_t.select(*keys, *(["s"] if with_source else []), "t", rest.alias("rest")).where(
         F.size("rest") > 0
     )
     nb = adj.select(*keys, F.col("s").alias("t"), F.col("out").alias("nb"))
-    return wedges.join(nb, [*keys, "t"]).select(
+    closed = wedges.join(nb, [*keys, "t"]).select(
         *keys,
         *(["s"] if with_source else []),
         "t",
-        F.array_intersect("rest", "nb").alias("common"),
+        F.explode(F.array(F.array_intersect("rest", "nb"))).alias("common"),
     )
+    return closed.where(F.size("common") > 0)
 
 
 def list_triangles(
@@ -107,7 +124,6 @@ def list_triangles(
     adj = oriented_adjacency(_simple(edges, keys, is_simple), keys)
     tri = (
         _closed_wedges(adj, keys, with_source=True)
-        .where(F.size("common") > 0)
         .select(*keys, "s", "t", F.explode("common").alias("w"))
         .select(*keys, F.array_sort(F.array("s", "t", "w")).alias("xyz"))
     )
@@ -205,13 +221,6 @@ def triangles_by_color_triple(
     return fill_keys(counts, triple_keys, cols, ["triangles"])
 
 
-def mono_color(src: Column, dst: Column, a, b, num_colors) -> tuple[Column, Column]:
-    """``(is_mono, color)`` for an edge row under one colouring."""
-    cs = color_of(src, a, b, num_colors)
-    cd = color_of(dst, a, b, num_colors)
-    return (cs == cd), cs
-
-
 def exact_triangle_count(
     edges: DataFrame,
     a=None,

@@ -13,6 +13,8 @@ views named after the tables; the tests compare the two.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from trikit.operators import estimate as est_ops
 from trikit.operators import triangles as tri_ops
 from trikit.operators.edges import fill_keys
 from trikit.sources import edge_text, tables
+from trikit.sources.published import job_dir, new_version, publish
 
 NUM_COLORS = 4
 REPETITIONS = 16
@@ -51,46 +54,70 @@ def _report(counts: DataFrame, answer: DataFrame, num_colors: int, repetitions:
     )
 
 
-def exact_text_report(lines: DataFrame, num_colors: int = NUM_COLORS, repetitions: int = REPETITIONS, swap: bool = False) -> DataFrame:
+def exact_text_report(
+    lines: DataFrame, num_colors: int = NUM_COLORS, repetitions: int = REPETITIONS, swap: bool = False, verdicts: DataFrame | None = None
+) -> DataFrame:
     """Exact report row per accepted dataset; ``swap`` reads each line ``u,v`` as ``(v, u)``.
 
     The exact count does not depend on the colouring, so it is computed once however many
-    repetitions the run asks for.
+    repetitions the run asks for. ``verdicts`` may pass a stored ``dataset_validation``.
     """
     check_run_params(num_colors, repetitions, 1)
-    verdicts = materialize(edge_text.dataset_validation(lines))
+    verdicts = verdicts or materialize(edge_text.dataset_validation(lines))
     edges = edge_text.accepted_lines(lines, verdicts)
     if swap:
         edges = edges.select("dataset", F.col("dst").alias("src"), F.col("src").alias("dst"))
     counts = edge_text.line_counts(lines, verdicts)
-    tri = tri_ops.triangle_count(edges, KEY)
+    tri = tri_ops.triangle_count(edges, KEY, key_table=counts)
     return _report(counts, tri, num_colors, repetitions, "exact")
 
 
-def approx_text_report(lines: DataFrame, colorings: DataFrame, num_colors: int = NUM_COLORS, repetitions: int = REPETITIONS) -> DataFrame:
+def approx_text_report(
+    lines: DataFrame, colorings: DataFrame, num_colors: int = NUM_COLORS, repetitions: int = REPETITIONS, verdicts: DataFrame | None = None
+) -> DataFrame:
     """Approximate report row per accepted dataset: the median of trials ``0 .. R-1``."""
     check_run_params(num_colors, repetitions, 0)
     used = colorings.where(F.col("trial") < repetitions)
-    verdicts = materialize(edge_text.dataset_validation(lines))
+    verdicts = verdicts or materialize(edge_text.dataset_validation(lines))
     edges = edge_text.accepted_lines(lines, verdicts)
     counts = edge_text.line_counts(lines, verdicts)
     med = est_ops.median_triangle_estimate(edges, used, num_colors, KEY, key_table=counts)
     return _report(counts, med, num_colors, repetitions, "approx")
 
 
+def _run(spark: SparkSession, tables_dir: str, job: str, report: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """The published report of ``report(lines, verdicts)``; failed datasets are published as ``failed`` beside it."""
+    lines = tables.edge_lines(spark, tables_dir)
+    folder = job_dir(spark, job, tables_dir)
+    verdicts = materialize(edge_text.dataset_validation(lines))
+    publish(verdicts.where(~F.col("accepted")), f"{folder}/failed")
+    return publish(report(lines, verdicts), f"{folder}/reports")
+
+
 def exact_triangle_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exact-mode run (``C = 4, R = 16, F = 1``) over every text dataset."""
-    return exact_text_report(tables.edge_lines(spark, tables_dir))
+    return _run(spark, tables_dir, "exact_triangle_run", lambda lines, verdicts: exact_text_report(lines, verdicts=verdicts))
 
 
 def approx_triangle_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The approximate-mode run (``C = 4, R = 16, F = 0``) over every text dataset."""
-    return approx_text_report(tables.edge_lines(spark, tables_dir), tables.colorings(spark, tables_dir))
+    stored = tables.colorings(spark, tables_dir)
+    return _run(spark, tables_dir, "approx_triangle_run", lambda lines, verdicts: approx_text_report(lines, stored, verdicts=verdicts))
 
 
 def variant_exact_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exact run with endpoints read in swapped order; equal to the exact run."""
-    return exact_text_report(tables.edge_lines(spark, tables_dir), swap=True)
+    return _run(spark, tables_dir, "variant_exact_run", lambda lines, verdicts: exact_text_report(lines, swap=True, verdicts=verdicts))
+
+
+def edge_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every graph written as edge-list text, one folder per graph, and loaded from those files."""
+    path = new_version(job_dir(spark, "edge_file_round_trip", tables_dir))
+    edge_text.write_edges(tables.graph_edges(spark, tables_dir), path, "graph_id")
+    return edge_text.read_edges(spark, path).withColumn("graph_id", F.col("graph_id").cast("bigint"))
+
+
+EDGE_FILE_ROUND_TRIP_SQL = "SELECT graph_id, src, dst FROM graph_edges WHERE src IS NOT NULL AND dst IS NOT NULL"
 
 
 def text_simple_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,8 +136,11 @@ def edge_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_edge_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed edge rows of every accepted text dataset."""
-    return edge_text.accepted_lines(tables.edge_lines(spark, tables_dir))
+    """The typed edge table of every accepted text dataset, as written.
+
+    Bad lines and rejected datasets are written beside it.
+    """
+    return edge_text.ingest_edge_lines(tables.edge_lines(spark, tables_dir), job_dir(spark, "load_edge_files", tables_dir))["edges"]
 
 
 # A line is good when it matches this pattern and both values fit in 64 bits.
