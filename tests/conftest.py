@@ -39,7 +39,7 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="trikit-test-checkpoints-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="trikit-test-checkpoints-"))
     yield session
     session.stop()
 

@@ -22,17 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set up for the SparkContext too."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf is None and current is None:
-        if not sc.master.startswith("local"):
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if sc.getCheckpointDir() is None:
+        if shared is None and not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        conf = tempfile.mkdtemp(prefix="trikit-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", conf)
-    if current is None:
-        sc.setCheckpointDir(conf)
-        current = sc.getCheckpointDir()
-    return conf or current
+        sc.setCheckpointDir(shared or tempfile.mkdtemp(prefix="trikit-checkpoints-"))
+    return shared or sc.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
