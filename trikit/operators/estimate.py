@@ -139,7 +139,8 @@ def mono_counts_by_trial(
         check_num_colors(c)
     simple = edges.select(*keys, "u", "v") if is_simple else simple_edges(edges, keys)
     adj = oriented_adjacency(simple, keys)
-    closed = _closed_wedges(adj, keys, with_source=True)
+    # Every row is worked on once per colouring, so even few rows are spread over all cores.
+    closed = _closed_wedges(adj, keys, with_source=True).repartition(edges.sparkSession.sparkContext.defaultParallelism)
     rep = with_colorings(closed, colorings)
     a, b = F.col("a"), F.col("b")
     rs, rt = _residue(F.col("s"), a, b), _residue(F.col("t"), a, b)
