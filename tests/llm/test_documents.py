@@ -287,3 +287,20 @@ def test_lines_with_variable_fields_share_a_template(store):
     for row in got:
         lines = rows[row["doc_id"]][1].split("\n")
         assert row["text"] == f"{lines[0]}\n{lines[2]}" and row["dropped_lines"] == 1
+
+
+@pytest.mark.parametrize("keep", [exact_dedup.drop_exact_duplicates, near_duplicates.drop_near_duplicates])
+def test_dropped_copies_do_not_depend_on_file_splits(spark, store, keep):
+    draw = random.Random(11)
+    texts = [" ".join(f"w{draw.randint(0, 9999)}" for _ in range(30)) for _ in range(60)]
+    docs = store([(i, texts[i % 60], "en", "a", 1) for i in range(180)])
+    split = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(split)
+    try:
+        kept = keep(docs)
+        # The input is split differently from here on, as after the loss of an executor.
+        spark.conf.set(split, "1000")
+        rows = kept.collect()
+    finally:
+        spark.conf.set(split, before)
+    assert sorted(r["text"] for r in rows) == sorted(texts)

@@ -12,10 +12,10 @@ The answer goes back the same way: to the first runs, then to the documents of e
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trikit.functions.lineage import materialize
+from trikit.functions.lineage import materialize, numbered
 from trikit.llm.columns import SPACE_CLASS, free_name, whole_text
 from trikit.sources.tables import read_table
 
@@ -32,11 +32,6 @@ def _merged(runs: DataFrame, run) -> DataFrame:
     return runs.groupBy(run.alias("run"), *_KEY).agg(F.min("first").alias("first"), F.sum("copies").alias("copies"))
 
 
-def _row_id():
-    """A number for every row; its high bits are the partition of the input."""
-    return F.monotonically_increasing_id()
-
-
 def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``row_id, doc_id, keep_id, group_size, kept, text_sha256``.
 
@@ -44,9 +39,14 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     Of equal texts the row with the smallest identifier stays; a null identifier ranks last,
     and of rows that also share the identifier exactly one stays.
     """
+    return _duplicates(docs, F.monotonically_increasing_id(), id_column, text_column)
+
+
+def _duplicates(docs: DataFrame, row_id: Column, id_column: str, text_column: str) -> DataFrame:
+    """The answer of :func:`exact_duplicates` for rows numbered by ``row_id``, whose high bits are their run."""
     text = F.regexp_replace(whole_text(text_column), _UNEVEN_SPACE, " ")
     rows = materialize(
-        docs.select(_row_id().alias("row_id"), F.col(id_column).alias("doc_id"), text.alias("text")).select(
+        docs.select(row_id.alias("row_id"), F.col(id_column).alias("doc_id"), text.alias("text")).select(
             "row_id", "doc_id", F.xxhash64("text").alias("digest"), F.unhex(F.sha2("text", 256)).alias("sha")
         )
     )
@@ -70,13 +70,11 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
 
 def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns.
-
-    ``docs`` is read twice and must number its rows alike both times, as stored tables do.
-    """
+    """The rows of ``docs`` that stay, with all their columns."""
     row = free_name(docs, "row_id")
-    kept = exact_duplicates(docs, id_column, text_column).filter("kept").select(F.col("row_id").alias(row))
-    return docs.withColumn(row, _row_id()).join(kept, row, "left_semi").drop(row)
+    rows = numbered(docs, row)
+    kept = _duplicates(rows, F.col(row), id_column, text_column).filter("kept").select(F.col("row_id").alias(row))
+    return rows.join(kept, row, "left_semi").drop(row)
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trikit.functions.lineage import materialize
+from trikit.functions.lineage import materialize, numbered
 from trikit.llm.batches import slices, split_words
 from trikit.llm.columns import free_name
 from trikit.llm.components import connected_components
@@ -104,9 +104,9 @@ class Signer:
         return band.view(np.int64)
 
 
-def _signed(docs: DataFrame, id_column: str, text_column: str, signer: Signer, n: int) -> DataFrame:
+def _signed(docs: DataFrame, row: str, id_column: str, text_column: str, signer: Signer, n: int) -> DataFrame:
     """``row_id, doc_id, size, set_a, set_b, bands`` of each row; equal sets have equal ``set_a, set_b``."""
-    source = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(text_column).cast("string").alias("text"), F.col(id_column).alias("doc_id"))
+    source = docs.select(F.col(row).alias("row_id"), F.col(text_column).cast("string").alias("text"), F.col(id_column).alias("doc_id"))
     kind = source.schema["doc_id"].dataType.simpleString()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,13 +204,20 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ``similarity``. Texts that reach each other over links are one class, whose first row in
     the table gives ``class_id`` and is the one marked ``kept``. ``n_links`` counts the other
     sets of n-grams that a text is linked to, so copies count once. A null or empty text is
-    alone. ``docs`` is read twice and must number its rows alike, as stored tables do.
+    alone.
     """
+    row = free_name(docs, "row_id")
+    rows = numbered(docs.select(*{id_column: 0, text_column: 0}), row)
+    return _duplicates(rows, row, id_column, text_column, similarity, recall, n)
+
+
+def _duplicates(docs: DataFrame, row: str, id_column: str, text_column: str, similarity: float = SIMILARITY, recall: float = RECALL, n: int = N_WORDS) -> DataFrame:
+    """The answer of :func:`near_duplicates` for rows with stored numbers in column ``row``."""
     signer = Signer(*bands_for(similarity, recall))
-    signed = materialize(_signed(docs, id_column, text_column, signer, n))
+    signed = materialize(_signed(docs, row, id_column, text_column, signer, n))
     rows = materialize(_classes(signed))
     members = rows.filter("size > 0 AND row_id = first.row_id").select("row_id", "size", "bands")
-    texts = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(text_column).cast("string").alias("text"))
+    texts = docs.select(F.col(row).alias("row_id"), F.col(text_column).cast("string").alias("text"))
     meeting = texts.join(_meetings(members), "row_id")
 
     def with_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,8 +262,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row of ``docs`` for each class of near-duplicates, with all its columns."""
     row = free_name(docs, "row_id")
-    kept = near_duplicates(docs, id_column, text_column).filter("kept").select(F.col("row_id").alias(row))
-    return docs.withColumn(row, F.monotonically_increasing_id()).join(kept, row, "left_semi").drop(row)
+    rows = numbered(docs, row)
+    kept = _duplicates(rows, row, id_column, text_column).filter("kept").select(F.col("row_id").alias(row))
+    return rows.join(kept, row, "left_semi").drop(row)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
