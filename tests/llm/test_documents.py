@@ -304,3 +304,12 @@ def test_dropped_copies_do_not_depend_on_file_splits(spark, store, keep):
     finally:
         spark.conf.set(split, before)
     assert sorted(r["text"] for r in rows) == sorted(texts)
+
+
+def test_very_long_near_copies_are_linked_once(store):
+    rows = []
+    for pair in range(6):
+        words = [f"p{pair}w{i}" for i in range(60000)]
+        rows += [(2 * pair, " ".join(words), "en", "a", 1), (2 * pair + 1, " ".join([*words[:-1], "end"]), "en", "a", 1)]
+    got = near_duplicates.near_duplicates(store(rows)).collect()
+    assert [r["n_links"] for r in got] == [1] * 12

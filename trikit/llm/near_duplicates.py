@@ -157,8 +157,8 @@ def _meetings(members: DataFrame) -> DataFrame:
     return here.withColumn("block", block).select("row_id", F.explode(pairs).alias("meeting")).groupBy("row_id").agg(F.collect_list("meeting").alias("meetings"))
 
 
-def _linked(sizes: np.ndarray, grams: np.ndarray, blocks: np.ndarray, bands: np.ndarray, band: int, similarity: float) -> np.ndarray:
-    """Which texts are similar, for pairs of different blocks, or all pairs of a single one.
+def _linked(sizes: np.ndarray, grams: np.ndarray, blocks: np.ndarray, within: bool, bands: np.ndarray, band: int, similarity: float) -> np.ndarray:
+    """Which texts are similar: all pairs ``within`` a block that meets itself, else pairs of different blocks.
 
     Pairs that agree on an earlier band are left to the bucket of that band.
     """
@@ -178,7 +178,7 @@ def _linked(sizes: np.ndarray, grams: np.ndarray, blocks: np.ndarray, bands: np.
         common += present @ present.T
     similar = common >= similarity * (sizes[:, None] + sizes[None, :] - common.astype(np.float64)) - 1e-9
     np.fill_diagonal(similar, False)
-    if blocks.min() != blocks.max():
+    if not within:
         similar &= blocks[:, None] != blocks[None, :]
     for earlier in range(band):
         similar &= bands[:, None, earlier] != bands[None, :, earlier]
@@ -238,7 +238,7 @@ def _duplicates(docs: DataFrame, row: str, id_column: str, text_column: str, sim
             grams = [np.frombuffer(x, np.uint64) for x in group["grams"]]
             bands = np.stack([np.frombuffer(x, np.int64) for x in group["bands"]])
             sizes = np.array([len(x) for x in grams])
-            similar = _linked(sizes, np.concatenate(grams), np.array(group["block"]), bands, group["band"][0], similarity)
+            similar = _linked(sizes, np.concatenate(grams), np.array(group["block"]), group["low"][0] == group["high"][0], bands, group["band"][0], similarity)
             links = similar.sum(axis=1)
             some = links > 0
             if some.any():
