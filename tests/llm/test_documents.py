@@ -313,3 +313,9 @@ def test_very_long_near_copies_are_linked_once(store):
         rows += [(2 * pair, " ".join(words), "en", "a", 1), (2 * pair + 1, " ".join([*words[:-1], "end"]), "en", "a", 1)]
     got = near_duplicates.near_duplicates(store(rows)).collect()
     assert [r["n_links"] for r in got] == [1] * 12
+
+
+def test_rows_are_judged_by_their_own_text(store):
+    good = " ".join(f"word{i}" for i in range(40))
+    kept = quality_rules.keep_good_documents(store([(i, text, "en", "a", 1) for i in (None, 1) for text in (good, "too short")])).collect()
+    assert sorted((str(r["doc_id"]), r["text"]) for r in kept) == [("1", good), ("None", good)]

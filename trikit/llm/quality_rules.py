@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trikit.llm.columns import SPACE, computed_once, free_name, occurrences, whole_text, words
+from trikit.llm.columns import SPACE, computed_once, occurrences, whole_text, words
 from trikit.sources.tables import read_table
 
 #: Words in a window that counts as repeated when it occurs twice in a text.
@@ -125,15 +125,13 @@ def ablation(ledger: DataFrame, policy: str) -> DataFrame:
     )
 
 
-def keep_good_documents(docs: DataFrame, policy: str = "v2", id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def keep_good_documents(docs: DataFrame, policy: str = "v2", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that pass ``policy``, with all their columns.
 
-    Rows that share an identifier stay only if every one of them passes. Rows without an
-    identifier are decided together in the same way.
+    Every row is decided by its own text, whatever identifier it has.
     """
-    key = free_name(docs, "ledger_id")
-    rejected = rule_ledger(docs, id_column, text_column).filter(~passes(policy)).select(F.col("doc_id").alias(key)).distinct()
-    return docs.join(rejected, docs[id_column].eqNullSafe(rejected[key]), "left_anti")
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text"))
+    return rule_ledger(rows, "row", "text").filter(passes(policy)).select("doc_id.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
