@@ -319,3 +319,11 @@ def test_rows_are_judged_by_their_own_text(store):
     good = " ".join(f"word{i}" for i in range(40))
     kept = quality_rules.keep_good_documents(store([(i, text, "en", "a", 1) for i in (None, 1) for text in (good, "too short")])).collect()
     assert sorted((str(r["doc_id"]), r["text"]) for r in kept) == [("1", good), ("None", good)]
+
+
+def test_a_rare_cell_does_not_thin_the_rest(store):
+    text = "word " * 200
+    rows = [(i, text, "en" if i % 3 else "de", "a" if i % 5 else "b", 1) for i in range(600)]
+    mix = [r["mix"] for r in mixing.mixed(store([*rows, (600, "tiny", "xx", "new", 1)]), {"lang": F.col("lang"), "source": F.col("source")}).collect()]
+    assert sum(m["rate"] * m["tokens"] for m in mix) == pytest.approx(mixing.KEEP * sum(m["tokens"] for m in mix), rel=0.01)
+    assert [m["rate"] for m in mix if m["lang"] == "xx"] == [1.0]

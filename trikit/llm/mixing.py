@@ -3,7 +3,8 @@
 Documents are counted once into cells, one per combination of the mixing dimensions. The
 cells' token weights are then raked: scaled to the target share of each value of one
 dimension after another, until all marginals hold together. Each cell's final weight gives
-its documents one sampling probability.
+its documents one sampling probability. A cell too small for its weight is kept whole and
+never thins out the others.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ DIMENSIONS = ["source", "lang", "topic"]
 #: Shares are raised to this power by default, which lifts rare values and lowers common ones.
 TEMPER = 0.9
 
+#: Share of all tokens that a sample keeps by default. More keeps more documents, less leaves
+#: more room to lift rare values.
+KEEP = 0.8
+
 #: Raking ends when no marginal is off by more than this share, or after so many rounds.
 TOLERANCE = 1e-4
 MAX_ROUNDS = 60
@@ -52,44 +57,78 @@ def tempered_targets(cells: DataFrame, dimension: str, power: float = TEMPER) ->
     return raised.join(F.broadcast(total)).select("value", (F.col("raised") / F.col("total")).alias("share"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
-    """``cells`` with ``weight``: shares of all tokens that meet the targets of every dimension.
+def _attainable(room: DataFrame, target: DataFrame, name: str) -> DataFrame:
+    """``target`` with the shares that values can reach: those short of tokens give all, the others make up for them."""
+    most = room.groupBy(F.col(name).alias("_value")).agg(F.sum("_most").alias("_most"))
+    values = materialize(target.join(most, target["value"].eqNullSafe(most["_value"])).select("value", "share", "_most"))
+    scale, last = 0.0, None
+    while scale != last:
+        full = F.col("share") * scale >= F.col("_most")
+        held, free = values.agg(F.sum(F.when(full, F.col("_most")).otherwise(0.0)), F.sum(F.when(full, 0.0).otherwise(F.col("share")))).first()
+        last, scale = scale, max(scale, (1 - held) / free) if free else scale
+    return values.select("value", F.when(full, F.col("_most")).otherwise(F.col("share") * scale).alias("share"))
+
+
+def _scaled(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` with ``_wish`` scaled so that the weights of each value of ``name`` sum to its target.
+
+    A cell's weight is its wish, or all it has where that is less. The cells of a value fill up
+    in the order of ``_full``, the factor at which a cell has no more to give.
+    """
+    value = Window.partitionBy(name)
+    filled = value.orderBy("_full").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    wanted = F.col(f"_{name}")
+    frame = frame.withColumn("_full", F.when(F.col("_wish") > 0, F.col("_most") / F.col("_wish")))
+    most = F.when(F.col("_full").isNotNull(), F.col("_most")).otherwise(0.0)
+    reached = F.sum(most).over(filled) + F.col("_full") * (F.sum("_wish").over(value) - F.sum("_wish").over(filled))
+    frame = frame.withColumn("_held", F.coalesce(reached <= wanted * (1 + 1e-9), F.lit(False)))
+    held = F.sum(F.when(F.col("_held"), F.col("_most")).otherwise(0.0)).over(value)
+    free = F.sum(F.when(F.col("_held"), 0.0).otherwise(F.col("_wish"))).over(value)
+    least = F.coalesce(F.max(F.when(F.col("_held"), F.col("_full"))).over(value), F.lit(0.0))
+    factor = F.when(free > 0, F.greatest((wanted - held) / F.when(free > 0, free), least)).otherwise(F.greatest(F.lit(1.0), least))
+    return frame.withColumn("_factor", factor).withColumn("_wish", F.col("_wish") * F.col("_factor")).drop("_full", "_held", "_factor")
+
+
+def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float = 0.0) -> DataFrame:
+    """``cells`` with ``weight``: shares of a sample that meet the targets of every dimension.
 
     ``cells`` has one row per combination with its ``tokens``; each target has ``value`` and
     ``share``. A value without a target gets no weight. Where cells are missing so that the
     targets contradict each other, the last rounds decide.
+
+    If the sample is to ``keep`` a share of all tokens, no cell can give more than it has. A
+    cell that is too small stays whole, and the others are raked to fill the gap.
     """
-    frame = cells.withColumn("weight", F.col("tokens").cast("double"))
+    total = cells.agg(F.sum("tokens")).first()[0] or 1
+    most = F.col("tokens") / F.lit(keep * total) if keep else F.lit(float("inf"))
+    frame = cells.withColumns({"_wish": F.col("tokens") / F.lit(float(total)), "_most": most})
     for name, target in targets.items():
-        wanted = target.select(F.col("value").alias("_value"), F.col("share").alias(f"_{name}"))
+        wanted = (_attainable(frame, target, name) if keep else target).select(F.col("value").alias("_value"), F.col("share").alias(f"_{name}"))
         frame = frame.join(wanted, frame[name].eqNullSafe(wanted["_value"]), "left").drop("_value").fillna(0.0, [f"_{name}"])
-    off = lambda name: F.col(f"_{name}") / F.sum("weight").over(Window.partitionBy(name))
+    weight = F.least("_wish", "_most")
     for _ in range(0, MAX_ROUNDS, ROUNDS_PER_JOB):
         for name in [*targets] * ROUNDS_PER_JOB:
-            frame = frame.withColumn("weight", F.when(F.col("weight") > 0, F.col("weight") * off(name)).otherwise(0.0))
+            frame = _scaled(frame, name)
         frame = materialize(frame)
-        sums = [frame.filter("weight > 0").groupBy(name).agg(F.abs(F.sum("weight") - F.first(f"_{name}")).alias("error")).select("error") for name in targets]
+        sums = [frame.filter("_wish > 0").groupBy(name).agg(F.abs(F.sum(weight) - F.first(f"_{name}")).alias("error")).select("error") for name in targets]
         if (reduce(DataFrame.unionAll, sums).agg(F.max("error")).first()[0] or 0.0) <= TOLERANCE:
             break
-    return frame.drop(*[f"_{name}" for name in targets])
+    return frame.withColumn("weight", weight).drop("_wish", "_most", *[f"_{name}" for name in targets])
 
 
-def sampling_rates(weights: DataFrame) -> DataFrame:
-    """Adds ``rate``: the probability of each document of a cell.
-
-    Rates are as high as they can be while no document is wanted more than once, so the
-    cell that is scarcest against its weight is kept whole and the mix stays exact.
-    """
-    most = weights.filter("weight > 0").agg(F.max(F.col("weight") / F.col("tokens")).alias("most"))
-    return weights.join(F.broadcast(most)).withColumn("rate", F.coalesce(F.col("weight") / F.col("tokens") / F.col("most"), F.lit(0.0))).drop("most")
+def sampling_rates(weights: DataFrame, keep: float = KEEP) -> DataFrame:
+    """Adds ``rate``: the probability of each document of a cell in a sample that keeps this share of all tokens."""
+    total = weights.agg((F.sum("tokens") * F.lit(keep)).alias("kept"))
+    rate = F.least(F.lit(1.0), F.col("weight") * F.col("kept") / F.col("tokens"))
+    return weights.join(F.broadcast(total)).withColumn("rate", rate).drop("kept")
 
 
-def mixed(docs: DataFrame, dimensions: dict[str, Column], text_column: str = "text", id_column: str = "doc_id", targets: dict[str, DataFrame] | None = None, seed: int = 17) -> DataFrame:
+def mixed(docs: DataFrame, dimensions: dict[str, Column], text_column: str = "text", id_column: str = "doc_id", targets: dict[str, DataFrame] | None = None, keep: float = KEEP, seed: int = 17) -> DataFrame:
     """``docs`` with one struct column ``mix``: the dimensions, ``tokens``, ``rate`` and ``sampled``.
 
     ``dimensions`` maps the names of the mixing dimensions to expressions over ``docs``; null
     is a value like any other. ``targets`` gives their target shares, tempered shares by
-    default. A document is drawn by a hash of its identifier, so a rerun draws the same ones
+    default, and ``keep`` the share of all tokens to sample. A document is drawn by a hash of its identifier, so a rerun draws the same ones
     and rows that share an identifier and a cell share their fate.
     """
     tokens = token_weight(whole_text(text_column))
@@ -97,7 +136,7 @@ def mixed(docs: DataFrame, dimensions: dict[str, Column], text_column: str = "te
     keyed = docs.withColumn(mix, F.struct(*[value.cast("string").alias(name) for name, value in dimensions.items()], tokens.alias("tokens")))
     cells = materialize(keyed.groupBy(*[F.col(f"{mix}.{name}").alias(name) for name in dimensions]).agg(F.sum(f"{mix}.tokens").alias("tokens")))
     goals = {name: (targets or {}).get(name, tempered_targets(cells, name)) for name in dimensions}
-    rates = materialize(sampling_rates(rake(cells, goals)))
+    rates = materialize(sampling_rates(rake(cells, goals, keep), keep))
     size = rates.agg(F.sum(F.lit(64) + sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in dimensions), F.lit(0)))).first()[0] or 0
     salts = 1 if size <= BROADCAST_BYTES else SALTS
     found = free_name(keyed, "found")
