@@ -327,3 +327,11 @@ def test_a_rare_cell_does_not_thin_the_rest(store):
     mix = [r["mix"] for r in mixing.mixed(store([*rows, (600, "tiny", "xx", "new", 1)]), {"lang": F.col("lang"), "source": F.col("source")}).collect()]
     assert sum(m["rate"] * m["tokens"] for m in mix) == pytest.approx(mixing.KEEP * sum(m["tokens"] for m in mix), rel=0.01)
     assert [m["rate"] for m in mix if m["lang"] == "xx"] == [1.0]
+
+
+def test_token_weights_follow_the_tokenizer(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    weights = docs.select("doc_id", "lang", mixing.token_weight(F.coalesce("text", F.lit("")), F.col("lang")).alias("weight"))
+    counted = weights.join(token_counts.token_counts(docs, VOCABULARY).select("doc_id", "n_tokens"), "doc_id")
+    for row in counted.groupBy("lang").agg((F.sum("n_tokens") / F.sum("weight")).alias("ratio")).collect():
+        assert row["ratio"] == pytest.approx(1, abs=0.05)

@@ -23,6 +23,12 @@ TOPICS = {"licence": "(?i)licen[sc]e|all rights reserved", "table": r"\|[^|\n]*\
 
 DIMENSIONS = ["source", "lang", "topic"]
 
+#: A piece of a text for the token weight, and the tokens of a piece in the vocabulary used for
+#: packing, by language.
+PIECE = r"\p{L}{1,3}+|\p{N}|[^\s\p{L}\p{N}]++"
+PIECE_TOKENS = {"en": 1.02, "de": 1.13, "es": 1.24, "fr": 1.20}
+OTHER_TOKENS = 1.15
+
 #: Shares are raised to this power by default, which lifts rare values and lowers common ones.
 TEMPER = 0.9
 
@@ -45,9 +51,13 @@ def topic_of(text: Column) -> Column:
     return F.coalesce(*[F.when(text.rlike(pattern), F.lit(name)) for name, pattern in TOPICS.items()], F.lit("prose"))
 
 
-def token_weight(text: Column) -> Column:
-    """Tokens of a text in the measure used for mixing: one for every four bytes, at least one."""
-    return F.greatest(F.lit(1), F.ceil(F.octet_length(text) / 4)).cast("long")
+def token_weight(text: Column, lang: Column | None = None) -> Column:
+    """About the number of tokens of a text in a language, at least one.
+
+    Like a tokenizer, it cuts a text into pieces of words, digits and runs of other characters.
+    """
+    known = F.coalesce(*[F.when(lang == name, F.lit(tokens)) for name, tokens in PIECE_TOKENS.items()], F.lit(OTHER_TOKENS)) if lang is not None else F.lit(OTHER_TOKENS)
+    return F.greatest(F.lit(1), F.round(F.regexp_count(text, F.lit(PIECE)) * known)).cast("long")
 
 
 def tempered_targets(cells: DataFrame, dimension: str, power: float = TEMPER) -> DataFrame:
@@ -128,10 +138,11 @@ def mixed(docs: DataFrame, dimensions: dict[str, Column], text_column: str = "te
 
     ``dimensions`` maps the names of the mixing dimensions to expressions over ``docs``; null
     is a value like any other. ``targets`` gives their target shares, tempered shares by
-    default, and ``keep`` the share of all tokens to sample. A document is drawn by a hash of its identifier, so a rerun draws the same ones
+    default, and ``keep`` the share of all tokens to sample. A dimension named ``lang`` also
+    refines the token weights. A document is drawn by a hash of its identifier, so a rerun draws the same ones
     and rows that share an identifier and a cell share their fate.
     """
-    tokens = token_weight(whole_text(text_column))
+    tokens = token_weight(whole_text(text_column), dimensions.get("lang"))
     mix = free_name(docs, "mix")
     keyed = docs.withColumn(mix, F.struct(*[value.cast("string").alias(name) for name, value in dimensions.items()], tokens.alias("tokens")))
     cells = materialize(keyed.groupBy(*[F.col(f"{mix}.{name}").alias(name) for name in dimensions]).agg(F.sum(f"{mix}.tokens").alias("tokens")))
