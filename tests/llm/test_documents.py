@@ -335,3 +335,19 @@ def test_token_weights_follow_the_tokenizer(spark, data_root):
     counted = weights.join(token_counts.token_counts(docs, VOCABULARY).select("doc_id", "n_tokens"), "doc_id")
     for row in counted.groupBy("lang").agg((F.sum("n_tokens") / F.sum("weight")).alias("ratio")).collect():
         assert row["ratio"] == pytest.approx(1, abs=0.05)
+
+
+def test_long_lines_go_from_the_second_text_on(store):
+    long = " ".join(f"notice{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(50))
+    rows = [(i, f"{'abcd'[i]} own\n{long}\nsee you soon", "en", "a", 1) for i in range(3)]
+    got = line_templates.drop_recurring_lines(store(rows)).collect()
+    assert sorted(r["text"] for r in got) == ["a own\nsee you soon", "b own\nsee you soon", "c own\nsee you soon"]
+
+
+def test_lines_stay_without_a_template_of_several_texts(store):
+    variants = "\n".join(f"the red house is {w}" for w in ("old", "new", "big", "low", "dry"))
+    rows = [(0, variants, "en", "a", 1), (1, "the red house is far", "en", "a", 1)]
+    rows += [(2 + i, f"it was a {w}", "en", "a", 1) for i, w in enumerate(("river", "garden", "tower", "window", "valley", "letter"))]
+    rows += [(8 + i, f"the red house {w} {w}", "en", "a", 1) for i, w in enumerate(("burns", "stands", "sleeps"))]
+    got = line_templates.drop_recurring_lines(store(rows)).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {r[0]: r[1] for r in rows}

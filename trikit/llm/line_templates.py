@@ -26,9 +26,16 @@ LEADING_WORDS = 3
 #: A template is boilerplate when so many different texts have it.
 MIN_TEXTS = 5
 
-#: Words of a template that must be constant, in percent.
+#: Lines of so many words do not recur by chance, so fewer texts are enough for them.
+LONG_LINE = 20
+MIN_LONG_TEXTS = 2
+
+#: Words of a template that must be constant, in percent, also without the leading words.
 MIN_CONSTANT = 60
 
+#: Size of the sketches that count different texts; they are exact for up to about 90 texts.
+SKETCH_BITS = 10
+
 VARIABLE = "<*>"
 
 
@@ -51,23 +58,36 @@ def _placed(lines: DataFrame) -> DataFrame:
 
 
 def recurring_lines(lines: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
-    """``leaf, line, template`` of the lines whose template recurs in ``min_texts`` different texts."""
-    texts = lambda rows, *keys: rows.groupBy(*keys, "text_hash").agg(F.min("row_id").alias("row_id"))
+    """``leaf, line, template`` of the lines whose template recurs in enough different texts.
+
+    That is ``min_texts``, or ``MIN_LONG_TEXTS`` for long lines. Long lines are masked for both
+    numbers, so a word that only a few of them share can count as constant or as variable.
+    """
+    fewest = F.when(F.size("words") >= LONG_LINE, F.least(F.lit(MIN_LONG_TEXTS), F.lit(min_texts))).otherwise(min_texts)
     placed_lines = _placed(lines)
-    leaves = materialize(texts(placed_lines, "leaf").groupBy("leaf").count().filter(F.col("count") >= min_texts).select("leaf"))
+    per_leaf = placed_lines.select("leaf", fewest.alias("fewest"), "text_hash").distinct().groupBy("leaf", "fewest").count()
+    leaves = materialize(per_leaf.filter(F.col("count") >= F.col("fewest")).select("leaf"))
     # Texts of lines are far smaller in a shuffle than arrays of their words.
     crowded = _placed(placed_lines.select("leaf", "text_hash", "text").join(leaves, "leaf").drop("leaf"))
     per_text = crowded.groupBy("leaf", "line", "text_hash").agg(F.first("words").alias("words"))
-    distinct = materialize(per_text.groupBy("leaf", "line").agg(F.count("*").alias("texts"), F.first("words").alias("words")))
-    placed = distinct.select("leaf", "line", "texts", F.posexplode("words").alias("at", "word"))
-    constant = materialize(placed.groupBy("leaf", "at", "word").agg(F.sum("texts").alias("n")).filter(F.col("n") >= min_texts).filter(F.col("word") != VARIABLE).drop("n"))
-    kept = placed.join(constant.withColumn("constant", F.lit(True)), ["leaf", "at", "word"], "left")
-    word = F.struct("at", F.when(F.col("constant"), F.col("word")).otherwise(VARIABLE).alias("word"))
-    templates = kept.groupBy("leaf", "line").agg(F.first("texts").alias("texts"), F.count("constant").alias("constants"), F.array_sort(F.collect_list(word)).alias("words"))
-    templates = templates.filter(100 * F.col("constants") >= MIN_CONSTANT * F.size("words"))
-    templates = materialize(templates.select("leaf", "line", "texts", F.array_join(F.transform("words", lambda w: w["word"]), " ").alias("template")))
-    common = templates.groupBy("leaf", "template").agg(F.sum("texts").alias("n")).filter(F.col("n") >= min_texts).drop("n")
-    return materialize(templates.join(common, ["leaf", "template"]).select("leaf", "line", "template"))
+    distinct = materialize(per_text.groupBy("leaf", "line").agg(F.count("*").alias("texts"), F.hll_sketch_agg("text_hash", SKETCH_BITS).alias("sketch"), F.first("words").alias("words")))
+    placed = distinct.select("leaf", "line", "texts", fewest.alias("fewest"), F.posexplode("words").alias("at", "word"))
+    shared = placed.filter(F.col("word") != VARIABLE).groupBy("leaf", "at", "word").agg(F.sum("texts").alias("n"), F.first("fewest").alias("fewest"))
+    shared = materialize(shared.filter(F.col("n") >= F.col("fewest")).drop("fewest"))
+    word = F.struct("at", "word", F.coalesce("n", F.lit(0)).alias("n"))
+    kept = placed.join(shared, ["leaf", "at", "word"], "left").groupBy("leaf", "line").agg(F.array_sort(F.collect_list(word)).alias("words"))
+    kept = kept.select("*", F.explode(F.array_distinct(F.array(fewest, F.lit(min_texts)))).alias("needed"))
+    constant = lambda w: w["n"] >= F.col("needed")
+    # All lines of a leaf share the leading words, and a number says nothing against a template.
+    own = F.filter("words", lambda w: (w["at"] >= LEADING_WORDS) & (w["word"] != VARIABLE))
+    enough = lambda words: 100 * F.size(F.filter(words, constant)) >= MIN_CONSTANT * F.size(words)
+    template = F.array_join(F.transform("words", lambda w: F.when(constant(w), w["word"]).otherwise(VARIABLE)), " ")
+    templates = materialize(kept.filter(enough(F.col("words")) & enough(own)).select("leaf", "line", "needed", template.alias("template")))
+    # One text can hold several lines of a template, so their texts are united, not added up.
+    texts = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    common = templates.join(distinct.select("leaf", "line", "sketch"), ["leaf", "line"]).groupBy("leaf", "needed", "template").agg(texts.alias("n"))
+    common = common.filter(F.col("n") >= F.col("needed")).drop("n")
+    return materialize(templates.join(common, ["leaf", "needed", "template"]).groupBy("leaf", "line").agg(F.min("template").alias("template")))
 
 
 def drop_recurring_lines(docs: DataFrame, text_column: str = "text", min_texts: int = MIN_TEXTS) -> DataFrame:
