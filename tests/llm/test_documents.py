@@ -351,3 +351,27 @@ def test_lines_stay_without_a_template_of_several_texts(store):
     rows += [(8 + i, f"the red house {w} {w}", "en", "a", 1) for i, w in enumerate(("burns", "stands", "sleeps"))]
     got = line_templates.drop_recurring_lines(store(rows)).collect()
     assert {r["doc_id"]: r["text"] for r in got} == {r[0]: r[1] for r in rows}
+
+
+def test_secrets_of_letters_only_are_found(store):
+    draw = random.Random(12)  # made-up secrets in made-up prose
+    prose = lambda: " ".join(draw.choice(["the", "river", "said", "Monday", "and", "green", "house,", "walks."]) for _ in range(30))
+    letters = lambda: "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(draw.randint(10, 22)))
+    docs = store([(i, f'{prose()} password="{letters()}" {prose()}', "en", "a", 1) for i in range(300)])
+    text = f'{prose()} passphrase="correcthorsebattery" {prose()}'
+    assert [text[a:b] for a, b in secret_scan.train_tagger(docs).spans(text)] == ["correcthorsebattery"]
+
+
+def test_blocks_decode_like_one_chain():
+    draw = np.random.default_rng(13)
+    tagger = secret_scan.SecretTagger(draw.normal(size=(secret_scan.N_FEATURES, 3)), draw.normal(size=(3, 3)))
+    features = draw.integers(0, secret_scan.N_FEATURES, (700, 9))
+    own, best, came = tagger.weights[features].sum(axis=1), np.array([0, -1e9, -1e9]), []
+    for score in own:
+        paths = best[:, None] + tagger.moves
+        came.append(paths.argmax(axis=0))
+        best = paths.max(axis=0) + score
+    tags = [int((best + tagger.moves[:, secret_scan.OUTSIDE]).argmax())]
+    for step in came[:0:-1]:
+        tags.append(int(step[tags[-1]]))
+    assert tagger.tags(features).tolist() == tags[::-1]

@@ -5,15 +5,15 @@ windows of tokens that a conditional random field is trained on: it learns from
 a token, its neighbours and the text around it whether a token begins a secret, continues one
 or lies outside. Applied to all texts, it finds secrets that no pattern describes.
 
-Only a token that mixes letters and digits, or is assigned to a word for secrets, can be part of one.
-All others are outside by definition, which cuts a text into short chains, each decoded by
-Viterbi; a text without such a token needs no decoding at all.
+Every token of every text is decoded by Viterbi. That a token mixes letters and digits, or is
+assigned to a word for secrets, counts for it but is not required.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -43,52 +43,72 @@ TRAINING_WINDOWS = 6_000
 #: Tokens on each side of a window's middle.
 REACH = 8
 
+#: Tokens decoded together, about, and in one block of them.
+CHAIN_TOKENS = 200_000
+BLOCK = 128
+
 OUTSIDE, BEGIN, INSIDE = range(3)
 
-_TOKEN = re.compile(r"[A-Za-z0-9+/_.\-]+|[^\sA-Za-z0-9+/_.\-]+")
+_TOKEN = re.compile(r"""[A-Za-z0-9+/_.\-]+|[:="']|[^\sA-Za-z0-9+/_.\-:="']+""")
 _KEYWORD = re.compile(rf"(?:{_SECRET_WORD}|credential|passphrase|auth|private)", re.ASCII | re.IGNORECASE)
 _LETTER, _DIGIT = re.compile("[A-Za-z]"), re.compile("[0-9]")
 
 #: Shapes by number; the last is for the place before a text and after it.
-_SHAPES = ["[a-z]+", "[A-Z][a-z]+", "[A-Z]+", "[0-9]+", "[0-9a-f]+", "[A-Z0-9]+", "[A-Za-z0-9]+", r"[A-Za-z0-9_.\-]*[.\-_][A-Za-z0-9_.\-]*", "[A-Za-z0-9+/_.-]+", "[:=]", "[\"']", ".+"]
+_SHAPES = ["[a-z]+", "[A-Z][a-z]+", "[A-Z]+", "[0-9]+", "[0-9a-f]+", "[A-Z0-9]+", "[A-Za-z0-9]+", r"[A-Za-z0-9]*+[.\-_][A-Za-z0-9_.\-]*+", "[A-Za-z0-9+/_.-]+", "[:=]", "[\"']", ".+"]
 _SHAPE = re.compile("|".join(f"({shape})" for shape in _SHAPES), re.DOTALL)
-_N_SHAPES, _N_LENGTHS = len(_SHAPES) + 1, 6
+_LENGTHS = [4, 8, 16, 24, 36]
+_N_SHAPES, _N_LENGTHS = len(_SHAPES) + 1, len(_LENGTHS) + 1
 _MARKS = [_SHAPES.index("[:=]"), _SHAPES.index("[\"']")]
 
 #: First feature number of each group: own shape by length, neighbours' shapes, nearby word for
-#: secrets, kind of text, and whether letters and digits mix, by length.
+#: secrets, kind of text, whether letters and digits mix, by length, and whether it is assigned
+#: to a word for secrets.
 _OWN = 0
 _NEIGHBOURS = _OWN + _N_SHAPES * _N_LENGTHS
 _KEYWORD_NEAR = _NEIGHBOURS + 4 * _N_SHAPES
 _TEXT = _KEYWORD_NEAR + 2
 _MIXED = _TEXT + 3
-N_FEATURES = _MIXED + 2 * _N_LENGTHS
+_ASSIGNED = _MIXED + 2 * _N_LENGTHS
+N_FEATURES = _ASSIGNED + 2
 
 
-@lru_cache(maxsize=200_000)
-def _token_class(token: str) -> tuple[int, int, bool, bool]:
-    """Shape, length class, whether it is a word for secrets, whether it mixes letters and digits."""
+def _long_token_class(token: str) -> int:
+    """Shape, length class, whether it is a word for secrets and whether it mixes letters and digits, as bits."""
     match = _SHAPE.fullmatch(token)
-    size = int(np.searchsorted([4, 8, 16, 24, 36], len(token), "right"))
+    shape = match.lastindex - 1 if match else len(_SHAPES) - 1
     mixed = len(token) >= 8 and bool(_LETTER.search(token)) and bool(_DIGIT.search(token))
-    return match.lastindex - 1 if match else len(_SHAPES) - 1, size, bool(_KEYWORD.search(token)), mixed
-
-
-def _token_features(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``spans, features, possible`` of a text's tokens; ``possible`` marks those that can be part of a secret."""
-    matches = list(_TOKEN.finditer(text))
-    spans = np.array([m.span() for m in matches], np.int64).reshape(-1, 2)
-    classes = np.array([_token_class(m.group()[:200]) for m in matches], np.int64).reshape(-1, 4)
-    shape, size, keyword, mixed = classes.T
-    around = np.pad(shape, 2, constant_values=len(_SHAPES))
-    neighbours = [around[i : i + len(shape)] + _NEIGHBOURS + k * _N_SHAPES for k, i in enumerate((0, 1, 3, 4))]
-    near = np.zeros(len(shape), np.int64)  # one of the three tokens before is a word for secrets
-    for steps in (1, 2, 3):
-        near[steps:] |= keyword[:-steps] > 0
-    share = np.full(len(shape), _TEXT + (0 if mixed.sum() * 100 <= len(shape) else 1 if mixed.sum() * 10 <= len(shape) else 2))
-    features = np.stack([_OWN + shape * _N_LENGTHS + size, *neighbours, _KEYWORD_NEAR + near, share, _MIXED + mixed * _N_LENGTHS + size], axis=1)
-    assigned = np.isin(around[1 : len(shape) + 1], _MARKS) & (near > 0) & (size > 0) & ~np.isin(shape, _MARKS)
-    return spans, features, (mixed > 0) | assigned
+    return shape | bisect_right(_LENGTHS, len(token)) << 4 | bool(_KEYWORD.search(token)) << 7 | mixed << 8
+
+
+#: Only short tokens are remembered.
+_token_class = lru_cache(maxsize=200_000)(_long_token_class)
+
+
+def _token_features(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """``features, likely`` of a text's tokens; ``likely`` marks those that look like part of a secret."""
+    classes = np.array([_token_class(t) if len(t) <= 200 else _long_token_class(t) for t in _TOKEN.findall(text)], np.int64)
+    shape, size, keyword, mixed = classes & 15, classes >> 4 & 7, classes >> 7 & 1, classes >> 8
+    around = np.full(len(shape) + 4, len(_SHAPES))
+    around[2:-2] = shape
+    near = np.zeros(len(shape), np.int64)  # one of the four tokens before is a word for secrets
+    for steps in (1, 2, 3, 4):
+        near[steps:] |= keyword[:-steps]
+    mark = (around == _MARKS[0]) | (around == _MARKS[1])
+    assigned = mark[1:-3] & (near > 0) & (size > 0) & ~mark[2:-2]
+    features = np.empty((len(shape), 9), np.int32)
+    features[:, 0] = _OWN + shape * _N_LENGTHS + size
+    for k, i in enumerate((0, 1, 3, 4)):
+        features[:, 1 + k] = around[i : i + len(shape)] + _NEIGHBOURS + k * _N_SHAPES
+    features[:, 5] = _KEYWORD_NEAR + near
+    features[:, 6] = _TEXT + (0 if mixed.sum() * 100 <= len(shape) else 1 if mixed.sum() * 10 <= len(shape) else 2)
+    features[:, 7] = _MIXED + mixed * _N_LENGTHS + size
+    features[:, 8] = _ASSIGNED + assigned
+    return features, (mixed > 0) | assigned
+
+
+def _places(text: str) -> np.ndarray:
+    """Start and end of each token."""
+    return np.array([m.span() for m in _TOKEN.finditer(text)], np.int64).reshape(-1, 2)
 
 
 def exact_spans(text: str) -> list[tuple[int, int, str, int, int]]:
@@ -100,14 +120,14 @@ def exact_spans(text: str) -> list[tuple[int, int, str, int, int]]:
 
 
 def training_windows(text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """``features, tags`` of the tokens around each possible secret, tagged by the exact patterns."""
-    spans, features, possible = _token_features(text)
+    """``features, tags`` around each likely token, tagged by the exact patterns."""
+    spans, (features, likely) = _places(text), _token_features(text)
     tags = np.zeros(len(spans), np.int64)
     for _, _, _, end, start in exact_spans(text):
         inside = np.flatnonzero((spans[:, 1] > start) & (spans[:, 0] < end))
         tags[inside] = INSIDE
         tags[inside[:1]] = BEGIN
-    for middle in np.flatnonzero(possible):
+    for middle in np.flatnonzero(likely):
         if REACH <= middle < len(spans) - REACH:
             window = slice(middle - REACH, middle + REACH + 1)
             yield features[window], tags[window]
@@ -156,38 +176,74 @@ class SecretTagger:
                 value += rate * (mean / (1 - 0.9**round_number)) / (np.sqrt(square / (1 - 0.99**round_number)) + 1e-8)
         return cls(weights, moves + barred)
 
-    def tags(self, features: np.ndarray, possible: np.ndarray) -> np.ndarray:
-        """The best tags of a text's tokens, found by Viterbi in each chain of possible tokens."""
-        tags = np.zeros(len(features), np.int64)
-        edges = np.flatnonzero(np.diff(np.concatenate(([0], possible.astype(np.int8), [0]))))
-        for start, stop in zip(edges[::2], edges[1::2], strict=True):
-            own = self.weights[features[start:stop]].sum(axis=1)
-            best, came = self.moves[OUTSIDE] + own[0], np.zeros((stop - start, 3), np.int64)
-            for t in range(1, stop - start):
-                paths = best[:, None] + self.moves
-                came[t] = paths.argmax(axis=0)
-                best = paths.max(axis=0) + own[t]
-            tag = int((best + self.moves[:, OUTSIDE]).argmax())
-            for t in range(stop - start - 1, -1, -1):
-                tags[start + t] = tag
-                tag = came[t, tag]
-        return tags
+    def tags(self, features: np.ndarray) -> np.ndarray:
+        """The best tags of a chain of tokens by Viterbi; a feature of -1 marks a place between texts.
+
+        The chain is cut into blocks that are decoded side by side, once for each tag that the
+        token before a block can have. Joining the blocks then settles which of these it has.
+        """
+        count = -(-(len(features) + 1) // BLOCK)
+        own = np.zeros((count * BLOCK, 3))
+        for column in features.T:
+            own[: len(features)] += self.weights[column]
+        own[len(features) :] = own[: len(features)][features[:, 0] < 0] = [0, -1e9, -1e9]
+        own = own.reshape(count, BLOCK, 1, 3)
+        best, came = self.moves + own[:, 0], np.zeros((BLOCK, count, 3, 3), np.int8)
+        for t in range(1, BLOCK):
+            outside, begin, inside = (best[:, :, tag, None] + self.moves[tag] for tag in (OUTSIDE, BEGIN, INSIDE))
+            first = np.maximum(outside, begin)
+            came[t] = np.where(inside > first, INSIDE, begin > outside)
+            best = np.maximum(first, inside) + own[:, t]
+        score, entered = np.array([0, -1e9, -1e9]), np.zeros((count, 3), np.int64)
+        for block in range(count):
+            paths = score[:, None] + best[block]
+            entered[block], score = paths.argmax(axis=0), paths.max(axis=0)
+            score = score - score.max()
+        last, before, tag = np.zeros(count, np.int64), np.zeros(count, np.int64), OUTSIDE
+        for block in range(count - 1, -1, -1):
+            last[block] = tag
+            before[block] = tag = entered[block, tag]
+        tags, blocks = np.zeros((count, BLOCK), np.int64), np.arange(count)
+        for t in range(BLOCK - 1, -1, -1):
+            tags[:, t] = last
+            last = came[t, blocks, before, last]
+        return tags.ravel()[: len(features)]
 
     def spans(self, text: str) -> list[tuple[int, int]]:
         """``start, end`` of the secrets that the tags describe."""
-        places, features, possible = _token_features(text)
-        tags = self.tags(features, possible)
-        found = []
+        return self.all_spans([text])[0]
+
+    def all_spans(self, texts: list[str]) -> list[list[tuple[int, int]]]:
+        """The spans of each text; short texts are decoded together."""
+        found, waiting, tokens = [], [], 0
+        for at, text in enumerate(texts):
+            waiting.append(_token_features(text)[0])
+            tokens += len(waiting[-1])
+            if tokens >= CHAIN_TOKENS or at == len(texts) - 1:
+                between = np.full((1, waiting[0].shape[1]), -1, np.int32)
+                tags = self.tags(np.concatenate([part for features in waiting for part in (features, between)]))
+                start = 0
+                for own, features in zip(texts[len(found) : at + 1], waiting, strict=True):
+                    found.append(self._joined(own, tags[start : start + len(features)]))
+                    start += len(features) + 1
+                waiting, tokens = [], 0
+        return found
+
+    @staticmethod
+    def _joined(text: str, tags: np.ndarray) -> list[tuple[int, int]]:
+        if not tags.any():
+            return []
+        places, found = _places(text), []
         for i in np.flatnonzero(tags):
-            if tags[i] == INSIDE and found and i == found[-1][2] + 1:
-                found[-1] = (found[-1][0], int(places[i, 1]), i)
+            if tags[i] == INSIDE:
+                found[-1] = (found[-1][0], int(places[i, 1]))
             else:
-                found.append((int(places[i, 0]), int(places[i, 1]), i))
-        return [(start, end) for start, end, _ in found]
+                found.append((int(places[i, 0]), int(places[i, 1])))
+        return found
 
 
 def _suspects(texts: pa.Array) -> np.ndarray:
-    """Which texts hold a word that can matter: one with a digit and eight characters, or one for secrets."""
+    """Which texts can hold an exact kind: those with a long word with a digit, or a word for secrets."""
     codes, bounds, words = split_words(texts)
     if not len(codes):
         return np.zeros(len(texts), bool)
@@ -235,13 +291,11 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows = []
-            for text, suspect in zip(batch.column(1), _suspects(batch.column(1)), strict=True):
-                if not suspect:
-                    rows.append(())
-                    continue
-                exact = exact_spans(text := text.as_py())
-                own = [(start, len(EXACT), TAGGED, end) for start, end in (tagger.spans(text) if tagger else []) if all(end <= a or b <= start for a, _, _, b, _ in exact)]
+            rows, texts = [], pc.fill_null(batch.column(1), "").to_pylist()
+            tagged = tagger.all_spans(texts) if tagger else [[]] * len(texts)
+            for text, suspect, spans in zip(texts, _suspects(batch.column(1)), tagged, strict=True):
+                exact = exact_spans(text) if suspect else []
+                own = [(start, len(EXACT), TAGGED, end) for start, end in spans if all(end <= a or b <= start for a, _, _, b, _ in exact)]
                 rows.append(sorted([*(span[:4] for span in exact), *own]))
             columns = [pa.array([[span[k] for span in row] for row in rows], pa.list_(kind)) for k, kind in ((2, pa.string()), (0, pa.int32()), (3, pa.int32()))]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "kinds", "starts", "ends"])
