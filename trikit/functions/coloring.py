@@ -105,6 +105,15 @@ def colorings_frame(spark: SparkSession, params: list[tuple[int, int]]) -> DataF
     return spark.createDataFrame(rows, "trial INT, a BIGINT, b BIGINT")
 
 
+def first_colorings(colorings: DataFrame, repetitions: int) -> DataFrame:
+    """Trials ``0 .. repetitions - 1`` of a colourings table; an error if it holds fewer."""
+    used = colorings.where(F.col("trial").between(0, repetitions - 1))
+    found = used.select("trial").distinct().count()
+    if found < repetitions:
+        raise ValueError(f"{repetitions} repetitions need as many colourings, but only {found} are stored")
+    return used
+
+
 def coloring_params(colorings: DataFrame) -> Column:
     """The whole colourings table as one array column of ``struct(trial, a, b)``.
 

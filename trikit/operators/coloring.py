@@ -98,19 +98,14 @@ def triangles_by_color(edges: DataFrame, a, b, num_colors, keys: Sequence[str] |
 def mono_pairs_all_trials(edges: DataFrame, colorings: DataFrame, num_colors, keys: list[str]) -> DataFrame:
     """``(*keys, trial, color, u, v)``: distinct same-colour pairs under every colouring.
 
-    Each row is repeated once per colouring and filtered in the same codegen stage, so only
-    about ``T / C`` times the input rows reach the shuffle.
+    Pairs are made distinct once, before they are coloured. Each is then repeated once per
+    colouring and filtered in the same stage, so only about ``T / C`` times the distinct pairs
+    go on to the triangle core, however often the rows repeat them.
     """
-    s, d = F.col("src"), F.col("dst")
-    rep = with_colorings(_non_null(edges).select(*keys, "src", "dst"), colorings)
-    cs = color_of(s, F.col("a"), F.col("b"), num_colors)
-    cd = color_of(d, F.col("a"), F.col("b"), num_colors)
-    return (
-        rep.select(*keys, "trial", cs.alias("color"), cd.alias("_cd"), "src", "dst")
-        .where(F.col("color") == F.col("_cd"))
-        .select(*keys, "trial", "color", F.least(s, d).alias("u"), F.greatest(s, d).alias("v"))
-        .distinct()
-    )
+    pairs = _non_null(edges).select(*keys, F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")).distinct()
+    rep = with_colorings(pairs, colorings)
+    color = lambda end: color_of(F.col(end), F.col("a"), F.col("b"), num_colors)
+    return rep.select(*keys, "trial", color("u").alias("color"), color("v").alias("_cv"), "u", "v").where("color = _cv").drop("_cv")
 
 
 def triangles_by_color_all_trials(

@@ -13,24 +13,31 @@ Two plans compute the same values:
   class. This is the estimator's own method and the cheap one when the exact count is out
   of reach: each trial handles about ``1 / C`` of the edges.
 * **Count once, colour the triangles** (:func:`estimate_error`, :func:`estimate_sweep`):
-  when the exact count is wanted anyway, every closed wedge is evaluated under every
-  colouring in one map-side aggregate. Each colouring then costs a few arithmetic
-  operations per triangle instead of another pass of the triangle core.
+  when the exact count is wanted anyway, every triangle is checked under 64 colourings at a
+  time in one map-side aggregate. Each colouring then costs a fraction of an operation per
+  triangle and colour bit instead of another pass of the triangle core.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trikit.functions.coloring import P, check_num_colors, color_of, with_colorings
+from trikit.functions.color_bits import WORD, bits_needed, color_bits, residue, same_color
+from trikit.functions.coloring import P, check_num_colors, color_of, coloring_params, with_colorings
+from trikit.functions.lineage import materialize
 from trikit.operators.coloring import triangles_by_color, triangles_by_color_all_trials
 from trikit.operators.edges import _keys, fill_keys, simple_edges
 from trikit.operators.triangles import _closed_wedges, oriented_adjacency
 
 
+#: Colourings checked in one pass over the triangles. Their colour bits take about 16 MB for four colours.
+BLOCK_TRIALS = 8192
+
+
 def _scale(num_colors) -> Column:
     c = num_colors if isinstance(num_colors, Column) else F.lit(num_colors).cast("bigint")
     return c * c
@@ -128,33 +135,46 @@ def mono_counts_by_trial(
 ) -> DataFrame:
     """``(*keys, trial, triangles, mono_<C>...)``: exact and same-colour counts per colouring.
 
-    The triangle core runs once. Each closed wedge row ``(s, t, common)`` is repeated per
-    colouring and, for each colour count ``C``, counts the third vertices ``w`` in
-    ``common`` with ``h(s) = h(t) = h(w)``; the sums are a partial aggregate keyed by
-    ``(*keys, trial)``, so nothing but one small row per key and trial is shuffled.
-    ``triangles`` is the exact count (the same for every trial).
+    The triangle core runs once. Each triangle is then checked under 64 colourings at a time
+    (see :mod:`trikit.functions.color_bits`), and the sums are a partial aggregate, so nothing
+    but one small row per key and 64 colourings is shuffled. ``triangles`` is the exact count,
+    the same for every trial.
     """
     keys = _keys(keys)
     for c in color_counts:
         check_num_colors(c)
     simple = edges.select(*keys, "u", "v") if is_simple else simple_edges(edges, keys)
-    adj = oriented_adjacency(simple, keys)
-    # Every row is worked on once per colouring, so even few rows are spread over all cores.
-    closed = _closed_wedges(adj, keys, with_source=True).repartition(edges.sparkSession.sparkContext.defaultParallelism)
-    rep = with_colorings(closed, colorings)
-    a, b = F.col("a"), F.col("b")
-    rs, rt = _residue(F.col("s"), a, b), _residue(F.col("t"), a, b)
-    # The hash residues of the third vertices are computed once per row and trial; each
-    # colour count then only reduces them modulo C.
-    rw = F.transform("common", lambda w: _residue(w, a, b))
-    rep = rep.select(*keys, "trial", F.size("common").alias("n"), rs.alias("rs"), rt.alias("rt"), rw.alias("rw"))
-    aggs = [F.sum("n").cast("bigint").alias("triangles")]
-    for c in color_counts:
-        cl = F.lit(c).cast("bigint")
-        same_st = (F.col("rs") % cl) == (F.col("rt") % cl)
-        mono = F.size(F.filter("rw", lambda r: (r % cl) == (F.col("rs") % cl)))
-        aggs.append(F.sum(F.when(same_st, mono).otherwise(0)).cast("bigint").alias(f"mono_{c}"))
-    return rep.groupBy(*keys, "trial").agg(*aggs)
+    closed = _closed_wedges(oriented_adjacency(simple, keys), keys, with_source=True).hint("rebalance")
+    number = colorings.count()
+    if number > BLOCK_TRIALS:
+        closed = materialize(closed)
+    blocks = [_mono_counts(closed, colorings, start, min(BLOCK_TRIALS, number - start), color_counts, keys) for start in range(0, max(number, 1), BLOCK_TRIALS)]
+    return reduce(DataFrame.unionByName, blocks)
+
+
+def _mono_counts(closed: DataFrame, colorings: DataFrame, start: int, number: int, color_counts: Sequence[int], keys: list[str]) -> DataFrame:
+    """:func:`mono_counts_by_trial` for ``number`` colourings from the one at ``start``."""
+    trials = F.slice(coloring_params(colorings), start + 1, max(number, 1))
+    counts, bits = len(color_counts), bits_needed(color_counts)
+    table = color_bits(closed.sparkSession, trials, color_counts)
+    rows = closed.select(*keys, "s", "t", F.explode("common").alias("w"))
+    for end in ("s", "t", "w"):
+        # One row for each of 8191 residues, with at most BLOCK_TRIALS colours.
+        own = table.select(F.col("residue").alias(f"_{end}"), F.col("bits").alias(f"{end}_bits"))
+        rows = rows.withColumn(f"_{end}", residue(F.col(end))).join(F.broadcast(own), f"_{end}").drop(f"_{end}", end)
+    slots = -(-number // WORD) * counts
+    each_slot = F.sequence(F.lit(0), F.lit(slots - 1)) if slots else F.array().cast("array<int>")
+    checked = rows.select("*", F.explode(each_slot).alias("slot"))
+    same = same_color([F.col("s_bits"), F.col("t_bits"), F.col("w_bits")], F.col("slot"), bits)
+    checked = checked.select(*keys, "slot", same.alias("same"))
+    in_word = range(min(WORD, number))
+    sums = checked.groupBy(*keys, "slot").agg(F.count("*").alias("triangles"), *[F.sum(F.expr(f"shiftright(same, {i}) & 1L")).alias(f"_{i}") for i in in_word])
+    each = F.array(*[F.struct(F.lit(i).alias("at"), F.col(f"_{i}").alias("mono")) for i in in_word]) if number else F.array().cast("array<struct<at:int,mono:bigint>>")
+    found = sums.select(*keys, "triangles", (F.col("slot") % counts).alias("count"), F.expr(f"int(slot div {counts}) * {WORD}").alias("first"), F.inline(each))
+    numbered = closed.sparkSession.range(1).select(F.posexplode(trials).alias("place", "coloring")).select("place", "coloring.trial")
+    found = found.withColumn("place", F.col("first") + F.col("at")).join(numbered, "place")
+    mono = [F.max(F.when(F.col("count") == i, F.col("mono"))).alias(f"mono_{c}") for i, c in enumerate(color_counts)]
+    return found.groupBy(*keys, "trial").agg(F.max("triangles").alias("triangles"), *mono)
 
 
 def mono_counts_from_wedges(closed: DataFrame, configs: DataFrame, keys: Sequence[str] | str) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trikit.functions.coloring import draw_colorings, stored_coloring, with_colorings
+from trikit.functions.coloring import draw_colorings, first_colorings, stored_coloring, with_colorings
 from trikit.operators import coloring as col_ops
 from trikit.operators import edges as edge_ops
 from trikit.operators import estimate as est_ops
@@ -469,7 +469,7 @@ def triangle_report(
         raise ValueError("repetitions must be >= 1")
     edges = tables.graph_edges(spark, tables_dir)
     catalog = tables.graphs(spark, tables_dir)
-    colorings = tables.colorings(spark, tables_dir).where(F.col("trial") < repetitions)
+    colorings = first_colorings(tables.colorings(spark, tables_dir), repetitions)
     counts = est_ops.mono_counts_by_trial(edges, colorings, [num_colors], KEY)
     scale = F.lit(num_colors).cast("bigint") * F.lit(num_colors).cast("bigint")
     # A graph with at least one triangle has a row for every trial (zero estimates

@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trikit.functions.coloring import check_num_colors
+from trikit.functions.coloring import check_num_colors, first_colorings
 from trikit.functions.lineage import materialize
 from trikit.operators import estimate as est_ops
 from trikit.operators import triangles as tri_ops
@@ -77,7 +77,7 @@ def approx_text_report(
 ) -> DataFrame:
     """Approximate report row per accepted dataset: the median of trials ``0 .. R-1``."""
     check_run_params(num_colors, repetitions, 0)
-    used = colorings.where(F.col("trial") < repetitions)
+    used = first_colorings(colorings, repetitions)
     verdicts = verdicts or materialize(edge_text.dataset_validation(lines))
     edges = edge_text.accepted_lines(lines, verdicts)
     counts = edge_text.line_counts(lines, verdicts)
@@ -114,7 +114,7 @@ def edge_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every graph written as edge-list text, one folder per graph, and loaded from those files."""
     path = new_version(job_dir(spark, "edge_file_round_trip", tables_dir))
     edge_text.write_edges(tables.graph_edges(spark, tables_dir), path, "graph_id")
-    return edge_text.read_edges(spark, path).withColumn("graph_id", F.col("graph_id").cast("bigint"))
+    return edge_text.read_edges(spark, path, "graph_id").withColumn("graph_id", F.col("graph_id").cast("bigint"))
 
 
 EDGE_FILE_ROUND_TRIP_SQL = "SELECT graph_id, src, dst FROM graph_edges WHERE src IS NOT NULL AND dst IS NOT NULL"
