@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -164,6 +165,15 @@ def test_exact_private_spans_match_plain_patterns(store):
         assert [(s["at"], s["kind"], s["to"]) for s in got[i]] == spans
 
 
+def test_a_text_full_of_numbers_takes_seconds(store):
+    draw = random.Random(14)  # made-up numbers, with a made-up address at each end
+    text = "a@b.org " + " x ".join(str(draw.randint(10, 99)) for _ in range(200_000)) + " c@d.org"
+    start = time.monotonic()
+    (row,) = private_data.private_spans(store([(1, text, "en", "a", 1)])).collect()
+    assert time.monotonic() - start < 60
+    assert [(s["at"], s["to"]) for s in row["exact"]] == [(0, 7), (len(text) - 7, len(text))]
+
+
 def test_votes_separate_reliable_from_unreliable(spark):
     # Made-up votes: two labelers agree, the third one votes at random.
     rows = [(2, 2, 2, 40), (2, 2, 1, 40), (1, 1, 2, 60), (1, 1, 1, 60), (2, 1, 1, 2), (1, 2, 2, 2)]
@@ -252,6 +262,16 @@ def test_packed_pieces_fill_sequences_without_gaps(store):
     assert len(sequences) <= sum(r["length"] for r in rows) / packing.CAPACITY * 1.02 + 1
 
 
+def test_plans_stay_small_however_many_pieces_there_are():
+    counts = np.zeros(packing.CAPACITY + 1, np.int64)
+    counts[[3000, 1000, 1]] = 10**7, 10**7, 5
+    plan = packing.plan_packing(counts)
+    assert len(plan) <= 6
+    for length in (3000, 1000, 1):
+        runs = sorted((p.first_rank, p.count) for p in plan if p.length == length)
+        assert sum(count for _, count in runs) == counts[length] and all(a + n == b for (a, n), (b, _) in zip(runs, runs[1:], strict=False))
+
+
 def test_raked_weights_meet_all_targets(spark):
     draw = random.Random(9)
     cells = spark.createDataFrame([(a, b, draw.randint(1, 1000)) for a in "xyz" for b in "pq"], "a string, b string, tokens long")
@@ -289,6 +309,28 @@ def test_lines_with_variable_fields_share_a_template(store):
         assert row["text"] == f"{lines[0]}\n{lines[2]}" and row["dropped_lines"] == 1
 
 
+def test_lines_go_from_the_right_texts_however_files_are_split(spark, store):
+    notice = " ".join(f"notice{chr(97 + i)}" for i in range(25))
+    docs = store([(i, f"own{i} line\n{notice}\n\nend{i}" if i % 3 else f"only{i}", "en", "a", 1) for i in range(200)])
+    split = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(split)
+    try:
+        cleared = line_templates.drop_recurring_lines(docs)
+        spark.conf.set(split, "1000")
+        got = {r["doc_id"]: (r["text"], r["dropped_lines"]) for r in cleared.collect()}
+    finally:
+        spark.conf.set(split, before)
+    assert got == {i: (f"own{i} line\n\nend{i}", 1) if i % 3 else (f"only{i}", 0) for i in range(200)}
+
+
+def test_long_texts_with_many_shared_lines_take_seconds(store):
+    lines = [" ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}{k}x" for k in "abcdefgh" * 3) for i in range(15_000)]
+    start = time.monotonic()
+    got = line_templates.drop_recurring_lines(store([(i, f"own{i}\n" + "\n".join(lines), "en", "a", 1) for i in range(3)])).collect()
+    assert time.monotonic() - start < 60
+    assert sorted((r["text"], r["dropped_lines"]) for r in got) == [(f"own{i}", 15_000) for i in range(3)]
+
+
 @pytest.mark.parametrize("keep", [exact_dedup.drop_exact_duplicates, near_duplicates.drop_near_duplicates])
 def test_dropped_copies_do_not_depend_on_file_splits(spark, store, keep):
     draw = random.Random(11)

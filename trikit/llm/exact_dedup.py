@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trikit.functions.lineage import materialize, numbered
+from trikit.functions.lineage import materialize
 from trikit.llm.columns import SPACE_CLASS, free_name, whole_text
+from trikit.llm.storage import numbered
 from trikit.sources.tables import read_table
 
 #: Eight runs merge into one in every round.

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from trikit.functions.lineage import materialize
 from trikit.llm.columns import computed_once, free_name, whole_text, words
+from trikit.llm.storage import stored
 from trikit.sources.tables import read_table
 
 #: Levels of the tree below the number of words.
@@ -45,9 +46,9 @@ def _masked(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame, text_column: str) -> DataFrame:
-    """``row_id, text_hash, text``: each different line of a text once."""
-    texts = docs.select(F.monotonically_increasing_id().alias("row_id"), whole_text(text_column).alias("text"))
-    return texts.select("row_id", F.xxhash64("text").alias("text_hash"), F.explode(F.array_distinct(F.split("text", "\n"))).alias("text"))
+    """``text_hash, at, text``: every line of a text with its place."""
+    texts = docs.select(whole_text(text_column).alias("text"))
+    return texts.select(F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("at", "text"))
 
 
 def _placed(lines: DataFrame) -> DataFrame:
@@ -66,11 +67,12 @@ def recurring_lines(lines: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     fewest = F.when(F.size("words") >= LONG_LINE, F.least(F.lit(MIN_LONG_TEXTS), F.lit(min_texts))).otherwise(min_texts)
     placed_lines = _placed(lines)
     per_leaf = placed_lines.select("leaf", fewest.alias("fewest"), "text_hash").distinct().groupBy("leaf", "fewest").count()
-    leaves = materialize(per_leaf.filter(F.col("count") >= F.col("fewest")).select("leaf"))
-    # Texts of lines are far smaller in a shuffle than arrays of their words.
-    crowded = _placed(placed_lines.select("leaf", "text_hash", "text").join(leaves, "leaf").drop("leaf"))
-    per_text = crowded.groupBy("leaf", "line", "text_hash").agg(F.first("words").alias("words"))
-    distinct = materialize(per_text.groupBy("leaf", "line").agg(F.count("*").alias("texts"), F.hll_sketch_agg("text_hash", SKETCH_BITS).alias("sketch"), F.first("words").alias("words")))
+    leaves = stored(per_leaf.filter(F.col("count") >= F.col("fewest")).select("leaf").distinct())
+    # Lines are counted by hashes. Their texts are sent along once per text, not their words.
+    crowded = placed_lines.select("leaf", "line", "text_hash", "text").join(leaves, "leaf")
+    per_text = crowded.groupBy("leaf", "line", "text_hash").agg(F.first("text").alias("text"))
+    counted = per_text.groupBy("leaf", "line").agg(F.count("*").alias("texts"), F.hll_sketch_agg("text_hash", SKETCH_BITS).alias("sketch"), F.first("text").alias("text"))
+    distinct = materialize(counted.withColumn("words", _masked(F.col("text"))).drop("text"))
     placed = distinct.select("leaf", "line", "texts", fewest.alias("fewest"), F.posexplode("words").alias("at", "word"))
     shared = placed.filter(F.col("word") != VARIABLE).groupBy("leaf", "at", "word").agg(F.sum("texts").alias("n"), F.first("fewest").alias("fewest"))
     shared = materialize(shared.filter(F.col("n") >= F.col("fewest")).drop("fewest"))
@@ -87,27 +89,27 @@ def recurring_lines(lines: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     texts = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     common = templates.join(distinct.select("leaf", "line", "sketch"), ["leaf", "line"]).groupBy("leaf", "needed", "template").agg(texts.alias("n"))
     common = common.filter(F.col("n") >= F.col("needed")).drop("n")
-    return materialize(templates.join(common, ["leaf", "needed", "template"]).groupBy("leaf", "line").agg(F.min("template").alias("template")))
+    return stored(templates.join(common, ["leaf", "needed", "template"]).groupBy("leaf", "line").agg(F.min("template").alias("template")))
 
 
 def drop_recurring_lines(docs: DataFrame, text_column: str = "text", min_texts: int = MIN_TEXTS) -> DataFrame:
     """``docs`` with its text cleared of recurring lines, and ``dropped_lines``, their number.
 
     A column of that name in ``docs`` is replaced. Blank lines stay, an empty text stays empty
-    and a null text null. Exact copies of a text count as one text. ``docs`` is read more than
-    once and must number its rows alike, as stored tables do.
+    and a null text null. Exact copies of a text count as one text and lose the same lines. A
+    text is known by its hash, so it does not matter how ``docs`` is split when it is read again.
     """
     lines = _lines(docs, text_column)
     boilerplate = recurring_lines(lines, min_texts).select("leaf", "line")
-    hits = _placed(lines).select("row_id", "leaf", "line").join(boilerplate, ["leaf", "line"]).groupBy("row_id").agg(F.collect_set("line").alias("hits"))
-    row, found, all_lines, stay = (free_name(docs, name) for name in ("row_id", "hits", "all_lines", "stay"))
-    hits = hits.select(F.col("row_id").alias(row), F.col("hits").alias(found))
-    joined = docs.withColumn(row, F.monotonically_increasing_id()).join(hits, row, "left")
-    split = computed_once(joined, **{all_lines: F.when(F.col(found).isNotNull(), F.split(text_column, "\n"))})
-    other = lambda line: ~F.array_contains(found, F.xxhash64(_masked(line)))
-    kept = computed_once(split, **{stay: F.filter(all_lines, other)})
-    columns = [F.coalesce(F.array_join(stay, "\n"), F.col(text_column)).alias(c) if c == text_column else F.col(c) for c in docs.columns if c.lower() != "dropped_lines"]
-    return kept.select(*columns, F.coalesce(F.size(all_lines) - F.size(stay), F.lit(0)).cast("long").alias("dropped_lines"))
+    found = _placed(lines).select("text_hash", "at", "leaf", "line").join(boilerplate, ["leaf", "line"]).select("text_hash", "at").distinct()
+    text_hash, dropped, all_lines = (free_name(docs, name) for name in ("text_hash", "dropped", "all_lines"))
+    hits = stored(found.groupBy(F.col("text_hash").alias(text_hash)).agg(F.collect_list("at").alias(dropped)))
+    joined = docs.withColumn(text_hash, F.xxhash64(whole_text(text_column))).join(hits, text_hash, "left")
+    split = computed_once(joined, **{all_lines: F.when(F.col(dropped).isNotNull(), F.split(text_column, "\n"))})
+    stay = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col(dropped))
+    text = F.array_join(F.transform(stay, lambda at: F.get(all_lines, at)), "\n")
+    columns = [F.coalesce(text, F.col(text_column)).alias(c) if c == text_column else F.col(c) for c in docs.columns if c.lower() != "dropped_lines"]
+    return split.select(*columns, F.when(F.col(dropped).isNull(), 0).otherwise(F.size(dropped)).cast("long").alias("dropped_lines"))
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,10 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trikit.functions.lineage import materialize, numbered
+from trikit.functions.lineage import materialize
 from trikit.llm.batches import slices, split_words
 from trikit.llm.columns import free_name
 from trikit.llm.components import connected_components
+from trikit.llm.storage import numbered
 from trikit.sources.tables import read_table
 
 N_WORDS = 5

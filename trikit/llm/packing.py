@@ -61,7 +61,8 @@ def dominating_sets(counts: np.ndarray) -> Iterator[tuple[int, int, int]]:
     partner dominate if whatever else could join the piece, taken together, is no longer than
     the partner. That is so if both fill the sequence, or if the partner is the longest that
     fits and no two other pieces, or no three with any two being shorter than it, fit as well.
-    The partner 0 means that nothing fits beside the piece.
+    It stays so while equal pieces and partners are taken out, since fewer can join then. The
+    partner 0 means that nothing fits beside the piece.
     """
     capacity = len(counts) - 1
     changed = True
@@ -80,8 +81,6 @@ def dominating_sets(counts: np.ndarray) -> Iterator[tuple[int, int, int]]:
                     if partner != room and not _covers(partner, room, fitting, counts, length):
                         break
                     times = counts[length] // 2 if partner == length else min(counts[length], counts[partner])
-                    if partner != room:
-                        times = 1  # the smallest pieces may change
                 counts[length] -= times
                 if partner:
                     counts[partner] -= times
@@ -164,8 +163,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     ``pieces`` must be stored, since it is read more than once and must keep its order of rows.
     """
-    part = F.pmod(F.xxhash64(*[F.col(c) for c in pieces.columns]), F.lit(PARTS)).cast("int")
-    numbered = pieces.withColumn("_part", part)
+    # Numbers deal out rows that are equal in all columns as well.
+    part = F.pmod(F.xxhash64("_row"), F.lit(PARTS)).cast("int")
+    numbered = pieces.withColumn("_row", F.monotonically_increasing_id()).withColumn("_part", part)
     sizes = materialize(numbered.groupBy("length", "_part").agg(F.count("*").alias("_n")))
     counts = np.zeros(capacity + 1, np.int64)
     for length, n in sizes.groupBy("length").agg(F.sum("_n")).collect():  # at most one row per length
@@ -176,7 +176,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     placements = spark.createDataFrame(pa.table({f"_{name}": pa.array(values) for name, values in columns.items()}))
     before = F.coalesce(F.sum("_n").over(Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     starts = sizes.select("length", "_part", before.alias("_before"))
-    in_part = F.row_number().over(Window.partitionBy("length", "_part").orderBy(*pieces.columns)) - 1
+    in_part = F.row_number().over(Window.partitionBy("length", "_part").orderBy("_row")) - 1
     ranked = numbered.withColumn("_in_part", in_part).join(starts, ["length", "_part"]).withColumn("_rank", F.col("_before") + F.col("_in_part"))
     fits = (F.col("length") == F.col("_length")) & (F.col("_rank") >= F.col("_first_rank")) & (F.col("_rank") < F.col("_first_rank") + F.col("_count"))
     nth = F.col("_rank") - F.col("_first_rank")
@@ -194,7 +194,6 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         (self.mark,) = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
 
     def encode(self, words: list[str], together: int = 1000) -> tuple[np.ndarray, np.ndarray]:

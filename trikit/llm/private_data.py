@@ -53,6 +53,9 @@ CANDIDATES = [
 
 KINDS = [kind.name for kind in EXACT + CANDIDATES]
 
+#: Matches whose spans are gathered together.
+CHUNK = 400
+
 #: Characters before a span that the context labeler reads.
 CONTEXT = 40
 
@@ -93,11 +96,20 @@ def _found(text: Column, kind: Kind) -> Column:
         at = state["at"] + F.length(piece["gap"])
         to = at + F.coalesce(F.length(piece["surface"]), F.lit(0))
         span = F.struct(at.alias("at"), F.lit(number).alias("kind"), to.alias("to"), piece["surface"].alias("surface"))
-        return F.struct(to.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        found = piece["surface"].isNotNull() & _valid(kind.name, piece["surface"])
+        return F.struct(to.alias("at"), F.when(found, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+
+    def add_chunk(state: Column, chunk: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), none.alias("spans"))
+        return F.aggregate(chunk, start, add, lambda own: F.struct(own["at"].alias("at"), F.concat(state["spans"], own["spans"]).alias("spans")))
+
+    def spans(pieces: Column) -> Column:
+        # Every addition copies the spans before it, so they are gathered in chunks first.
+        chunks = F.transform(F.sequence(F.lit(1), F.size(pieces), F.lit(CHUNK)), lambda first: F.slice(pieces, first, F.lit(CHUNK)))
+        return F.aggregate(chunks, F.struct(F.lit(0).alias("at"), none.alias("spans")), add_chunk, lambda state: state["spans"])
 
-    spans = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state["spans"])
-    valid = F.filter(spans, lambda s: s["surface"].isNotNull() & _valid(kind.name, s["surface"]))
-    return F.when(text.rlike(kind.cue), valid).otherwise(none)
+    # As the element of an array, the pieces are computed once for all their uses.
+    return F.when(text.rlike(kind.cue), F.transform(F.array(pieces), spans)[0]).otherwise(none)
 
 
 def _vote(yes: Column, no: Column) -> Column:
