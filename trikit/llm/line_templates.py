@@ -47,8 +47,9 @@ def _masked(line: Column) -> Column:
 
 def _lines(docs: DataFrame, text_column: str) -> DataFrame:
     """``text_hash, at, text``: every line of a text with its place."""
-    texts = docs.select(whole_text(text_column).alias("text"))
-    return texts.select(F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("at", "text"))
+    # The hash comes first, since Spark would otherwise compute it again for every line.
+    texts = docs.select(whole_text(text_column).alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    return texts.select("text_hash", F.posexplode(F.split("text", "\n")).alias("at", "text"))
 
 
 def _placed(lines: DataFrame) -> DataFrame:
