@@ -59,26 +59,44 @@ def _placed(lines: DataFrame) -> DataFrame:
     return masked.withColumns({"leaf": F.xxhash64(F.size("words"), *path), "line": F.xxhash64("words")})
 
 
-def recurring_lines(lines: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
+def _fewest(min_texts: int) -> Column:
+    """In how many texts a line with these ``words`` must recur at least."""
+    return F.when(F.size("words") >= LONG_LINE, F.least(F.lit(MIN_LONG_TEXTS), F.lit(min_texts))).otherwise(min_texts)
+
+
+def crowded_lines(lines: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
+    """``text_hash, at, text, leaf, line`` of the lines in leaves with enough different texts.
+
+    No other line can recur. Leaves are counted by hashes alone.
+    """
+    placed = _placed(lines)
+    per_leaf = placed.select("leaf", _fewest(min_texts).alias("fewest"), "text_hash").distinct().groupBy("leaf", "fewest").count()
+    leaves = stored(per_leaf.filter(F.col("count") >= F.col("fewest")).select("leaf").distinct())
+    return stored(placed.select("text_hash", "at", "text", "leaf", "line").join(leaves, "leaf"))
+
+
+def recurring_lines(crowded: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     """``leaf, line, template`` of the lines whose template recurs in enough different texts.
 
     That is ``min_texts``, or ``MIN_LONG_TEXTS`` for long lines. Long lines are masked for both
     numbers, so a word that only a few of them share can count as constant or as variable.
     """
-    fewest = F.when(F.size("words") >= LONG_LINE, F.least(F.lit(MIN_LONG_TEXTS), F.lit(min_texts))).otherwise(min_texts)
-    placed_lines = _placed(lines)
-    per_leaf = placed_lines.select("leaf", fewest.alias("fewest"), "text_hash").distinct().groupBy("leaf", "fewest").count()
-    leaves = stored(per_leaf.filter(F.col("count") >= F.col("fewest")).select("leaf").distinct())
-    # Lines are counted by hashes. Their texts are sent along once per text, not their words.
-    crowded = placed_lines.select("leaf", "line", "text_hash", "text").join(leaves, "leaf")
+    fewest = _fewest(min_texts)
+    # Texts of lines are far smaller in a shuffle than arrays of their words.
     per_text = crowded.groupBy("leaf", "line", "text_hash").agg(F.first("text").alias("text"))
     counted = per_text.groupBy("leaf", "line").agg(F.count("*").alias("texts"), F.hll_sketch_agg("text_hash", SKETCH_BITS).alias("sketch"), F.first("text").alias("text"))
     distinct = materialize(counted.withColumn("words", _masked(F.col("text"))).drop("text"))
-    placed = distinct.select("leaf", "line", "texts", fewest.alias("fewest"), F.posexplode("words").alias("at", "word"))
-    shared = placed.filter(F.col("word") != VARIABLE).groupBy("leaf", "at", "word").agg(F.sum("texts").alias("n"), F.first("fewest").alias("fewest"))
-    shared = materialize(shared.filter(F.col("n") >= F.col("fewest")).drop("fewest"))
+    # A line that recurs often enough as it is has only constant words under both numbers of
+    # texts, so no word of it needs to be looked up.
+    fixed = 100 * (F.size("words") - F.size(F.filter("words", lambda w: w == VARIABLE))) >= MIN_CONSTANT * F.size("words")
+    sized = distinct.withColumn("fewest", fewest).withColumn("recurs", (F.col("texts") >= min_texts) & fixed)
+    repeated = sized.filter("recurs").select("leaf", "line", F.array_join("words", " ").alias("template"))
+    placed = sized.select("leaf", "line", "texts", "fewest", "recurs", F.posexplode("words").alias("at", "word")).withColumn("key", F.xxhash64("leaf", "at", "word"))
+    shared = placed.filter(F.col("word") != VARIABLE).groupBy("key").agg(F.sum("texts").alias("n"), F.max("fewest").alias("fewest"), F.min("recurs").alias("recurs"))
+    # Words that only such lines have are of no use to others.
+    shared = materialize(shared.filter((F.col("n") >= F.col("fewest")) & ~F.col("recurs")).select("key", "n"))
     word = F.struct("at", "word", F.coalesce("n", F.lit(0)).alias("n"))
-    kept = placed.join(shared, ["leaf", "at", "word"], "left").groupBy("leaf", "line").agg(F.array_sort(F.collect_list(word)).alias("words"))
+    kept = placed.filter("NOT recurs").select("leaf", "line", "at", "word", "key").join(shared, "key", "left").groupBy("leaf", "line").agg(F.array_sort(F.collect_list(word)).alias("words"))
     kept = kept.select("*", F.explode(F.array_distinct(F.array(fewest, F.lit(min_texts)))).alias("needed"))
     constant = lambda w: w["n"] >= F.col("needed")
     # All lines of a leaf share the leading words, and a number says nothing against a template.
@@ -90,7 +108,8 @@ def recurring_lines(lines: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     texts = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     common = templates.join(distinct.select("leaf", "line", "sketch"), ["leaf", "line"]).groupBy("leaf", "needed", "template").agg(texts.alias("n"))
     common = common.filter(F.col("n") >= F.col("needed")).drop("n")
-    return stored(templates.join(common, ["leaf", "needed", "template"]).groupBy("leaf", "line").agg(F.min("template").alias("template")))
+    varied = templates.join(common, ["leaf", "needed", "template"]).groupBy("leaf", "line").agg(F.min("template").alias("template"))
+    return repeated.unionByName(varied)
 
 
 def drop_recurring_lines(docs: DataFrame, text_column: str = "text", min_texts: int = MIN_TEXTS) -> DataFrame:
@@ -100,9 +119,9 @@ def drop_recurring_lines(docs: DataFrame, text_column: str = "text", min_texts:
     and a null text null. Exact copies of a text count as one text and lose the same lines. A
     text is known by its hash, so it does not matter how ``docs`` is split when it is read again.
     """
-    lines = _lines(docs, text_column)
-    boilerplate = recurring_lines(lines, min_texts).select("leaf", "line")
-    found = _placed(lines).select("text_hash", "at", "leaf", "line").join(boilerplate, ["leaf", "line"]).select("text_hash", "at").distinct()
+    crowded = crowded_lines(_lines(docs, text_column), min_texts)
+    boilerplate = stored(recurring_lines(crowded, min_texts).select("leaf", "line"))
+    found = crowded.select("text_hash", "at", "leaf", "line").join(boilerplate, ["leaf", "line"]).select("text_hash", "at").distinct()
     text_hash, dropped, all_lines = (free_name(docs, name) for name in ("text_hash", "dropped", "all_lines"))
     hits = stored(found.groupBy(F.col("text_hash").alias(text_hash)).agg(F.collect_list("at").alias(dropped)))
     joined = docs.withColumn(text_hash, F.xxhash64(whole_text(text_column))).join(hits, text_hash, "left")
