@@ -8,7 +8,8 @@ boilerplate, and their lines are dropped from every document.
 
 Most leaves hold lines of few texts and are settled by counting leaf hashes alone. All counts
 are combined before they are shuffled, so a line that a third of the corpus shares is a few
-rows. Nothing depends on the order of lines, unlike in a parser that reads a stream.
+rows. Nothing depends on the order of lines, unlike in a parser that reads a stream. Leaves,
+lines and hits grow with the corpus, so they are always shuffled and never sent to all tasks.
 """
 
 from __future__ import annotations
@@ -72,7 +73,7 @@ def crowded_lines(lines: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     placed = _placed(lines)
     per_leaf = placed.select("leaf", _fewest(min_texts).alias("fewest"), "text_hash").distinct().groupBy("leaf", "fewest").count()
     leaves = stored(per_leaf.filter(F.col("count") >= F.col("fewest")).select("leaf").distinct())
-    return stored(placed.select("text_hash", "at", "text", "leaf", "line").join(leaves, "leaf"))
+    return stored(placed.select("text_hash", "at", "text", "leaf", "line").join(leaves.hint("merge"), "leaf"))
 
 
 def recurring_lines(crowded: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
@@ -121,10 +122,10 @@ def drop_recurring_lines(docs: DataFrame, text_column: str = "text", min_texts:
     """
     crowded = crowded_lines(_lines(docs, text_column), min_texts)
     boilerplate = stored(recurring_lines(crowded, min_texts).select("leaf", "line"))
-    found = crowded.select("text_hash", "at", "leaf", "line").join(boilerplate, ["leaf", "line"]).select("text_hash", "at").distinct()
+    found = crowded.select("text_hash", "at", "leaf", "line").join(boilerplate.hint("merge"), ["leaf", "line"]).select("text_hash", "at").distinct()
     text_hash, dropped, all_lines = (free_name(docs, name) for name in ("text_hash", "dropped", "all_lines"))
     hits = stored(found.groupBy(F.col("text_hash").alias(text_hash)).agg(F.collect_list("at").alias(dropped)))
-    joined = docs.withColumn(text_hash, F.xxhash64(whole_text(text_column))).join(hits, text_hash, "left")
+    joined = docs.withColumn(text_hash, F.xxhash64(whole_text(text_column))).join(hits.hint("merge"), text_hash, "left")
     split = computed_once(joined, **{all_lines: F.when(F.col(dropped).isNotNull(), F.split(text_column, "\n"))})
     stay = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col(dropped))
     text = F.array_join(F.transform(stay, lambda at: F.get(all_lines, at)), "\n")
