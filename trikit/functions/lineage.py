@@ -15,10 +15,8 @@ machine-local folder would not survive the loss of the machine.
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -36,16 +34,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """``df`` written once to the checkpoint folder and read back, with its lineage cut."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def numbered(df: DataFrame, name: str) -> DataFrame:
-    """``df`` with a number for every row in column ``name``, stored with all its columns.
-
-    Row numbers depend on how the input is split, which may differ between two reads of the
-    same files. Stored beside the rows, they name the same row in every later read. The high
-    bits of a number are the partition of the input.
-    """
-    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/rows-{uuid.uuid4().hex}.parquet"
-    rows = df.withColumn(name, F.monotonically_increasing_id())
-    rows.write.parquet(path)
-    return df.sparkSession.read.schema(rows.schema).parquet(path)
