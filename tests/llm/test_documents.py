@@ -281,6 +281,13 @@ def test_raked_weights_meet_all_targets(spark):
     assert [total(a="x"), total(a="z"), total(b="p")] == pytest.approx([0.5, 0.2, 0.9], abs=1e-3)
 
 
+def test_contradictory_targets_are_reported(spark):
+    cells = spark.createDataFrame([("x", "p", 10), ("y", "q", 10)], "a string, b string, tokens long")
+    share = lambda pairs: spark.createDataFrame(pairs, "value string, share double")
+    with pytest.warns(UserWarning, match="miss their targets by up to 0.[23456]"):
+        mixing.rake(cells, {"a": share([("x", 0.9), ("y", 0.1)]), "b": share([("p", 0.5), ("q", 0.5)])})
+
+
 def test_salted_and_broadcast_rates_agree(odd, monkeypatch):
     rates = lambda: sorted((str(r["doc_id"]), r["mix"]["rate"]) for r in mixing.mixed(odd, mixing.default_dimensions(odd)).collect())
     small = rates()

@@ -9,6 +9,7 @@ never thins out the others.
 
 from __future__ import annotations
 
+import warnings
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -104,7 +105,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float = 0.0) ->
 
     ``cells`` has one row per combination with its ``tokens``; each target has ``value`` and
     ``share``. A value without a target gets no weight. Where cells are missing so that the
-    targets contradict each other, the last rounds decide.
+    targets contradict each other, the last rounds decide, and a warning says by how much the
+    targets are missed.
 
     If the sample is to ``keep`` a share of all tokens, no cell can give more than it has. A
     cell that is too small stays whole, and the others are raked to fill the gap.
@@ -121,8 +123,11 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float = 0.0) ->
             frame = _scaled(frame, name)
         frame = materialize(frame)
         sums = [frame.filter("_wish > 0").groupBy(name).agg(F.abs(F.sum(weight) - F.first(f"_{name}")).alias("error")).select("error") for name in targets]
-        if (reduce(DataFrame.unionAll, sums).agg(F.max("error")).first()[0] or 0.0) <= TOLERANCE:
+        missed = reduce(DataFrame.unionAll, sums).agg(F.max("error")).first()[0] or 0.0
+        if missed <= TOLERANCE:
             break
+    else:
+        warnings.warn(f"the shares of the sample miss their targets by up to {missed:.4f}", stacklevel=2)
     return frame.withColumn("weight", weight).drop("_wish", "_most", *[f"_{name}" for name in targets])
 
 
