@@ -76,40 +76,53 @@ def crowded_lines(lines: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     return stored(placed.select("text_hash", "at", "text", "leaf", "line").join(leaves.hint("merge"), "leaf"))
 
 
+def _distinct_lines(crowded: DataFrame) -> DataFrame:
+    """``leaf, line, texts, sketch, words``: every different line once, with the texts that hold it.
+
+    Texts are counted by hashes, so the words of a line travel once and not once per text.
+    """
+    places = crowded.select("leaf", "line", "text_hash").distinct()
+    counted = places.groupBy("leaf", "line").agg(F.count("*").alias("texts"), F.hll_sketch_agg("text_hash", SKETCH_BITS).alias("sketch"))
+    texts = crowded.groupBy("leaf", "line").agg(F.first("text").alias("text"))
+    return stored(counted.join(texts.hint("merge"), ["leaf", "line"]).withColumn("words", _masked(F.col("text"))).drop("text"))
+
+
 def recurring_lines(crowded: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
-    """``leaf, line, template`` of the lines whose template recurs in enough different texts.
+    """``leaf, line`` of the lines whose template recurs in enough different texts.
 
     That is ``min_texts``, or ``MIN_LONG_TEXTS`` for long lines. Long lines are masked for both
     numbers, so a word that only a few of them share can count as constant or as variable.
     """
-    fewest = _fewest(min_texts)
-    # Texts of lines are far smaller in a shuffle than arrays of their words.
-    per_text = crowded.groupBy("leaf", "line", "text_hash").agg(F.first("text").alias("text"))
-    counted = per_text.groupBy("leaf", "line").agg(F.count("*").alias("texts"), F.hll_sketch_agg("text_hash", SKETCH_BITS).alias("sketch"), F.first("text").alias("text"))
-    distinct = materialize(counted.withColumn("words", _masked(F.col("text"))).drop("text"))
+    distinct = _distinct_lines(crowded)
+    fixed = F.filter("words", lambda w: w != VARIABLE)
+    # All lines of a leaf share the leading words, and a number says nothing against a template.
+    own = F.filter(F.slice("words", LEADING_WORDS + 1, F.greatest(F.size("words"), F.lit(1))), lambda w: w != VARIABLE)
+    sized = distinct.withColumns({"fewest": _fewest(min_texts), "size": F.size("words"), "own_size": F.size(own)})
     # A line that recurs often enough as it is has only constant words under both numbers of
     # texts, so no word of it needs to be looked up.
-    fixed = 100 * (F.size("words") - F.size(F.filter("words", lambda w: w == VARIABLE))) >= MIN_CONSTANT * F.size("words")
-    sized = distinct.withColumn("fewest", fewest).withColumn("recurs", (F.col("texts") >= min_texts) & fixed)
-    repeated = sized.filter("recurs").select("leaf", "line", F.array_join("words", " ").alias("template"))
-    placed = sized.select("leaf", "line", "texts", "fewest", "recurs", F.posexplode("words").alias("at", "word")).withColumn("key", F.xxhash64("leaf", "at", "word"))
-    shared = placed.filter(F.col("word") != VARIABLE).groupBy("key").agg(F.sum("texts").alias("n"), F.max("fewest").alias("fewest"), F.min("recurs").alias("recurs"))
+    sized = sized.withColumn("recurs", (F.col("texts") >= min_texts) & (100 * F.size(fixed) >= MIN_CONSTANT * F.col("size")))
+    repeated = sized.filter("recurs").select("leaf", "line")
+
+    placed = sized.select("leaf", "line", "texts", "fewest", "recurs", F.posexplode("words").alias("at", "word")).filter(F.col("word") != VARIABLE)
+    placed = placed.withColumn("key", F.xxhash64("leaf", "at", "word"))
+    shared = placed.groupBy("key").agg(F.sum("texts").alias("n"), F.max("fewest").alias("fewest"), F.min("recurs").alias("recurs"))
     # Words that only such lines have are of no use to others.
     shared = materialize(shared.filter((F.col("n") >= F.col("fewest")) & ~F.col("recurs")).select("key", "n"))
-    word = F.struct("at", "word", F.coalesce("n", F.lit(0)).alias("n"))
-    kept = placed.filter("NOT recurs").select("leaf", "line", "at", "word", "key").join(shared, "key", "left").groupBy("leaf", "line").agg(F.array_sort(F.collect_list(word)).alias("words"))
-    kept = kept.select("*", F.explode(F.array_distinct(F.array(fewest, F.lit(min_texts)))).alias("needed"))
-    constant = lambda w: w["n"] >= F.col("needed")
-    # All lines of a leaf share the leading words, and a number says nothing against a template.
-    own = F.filter("words", lambda w: (w["at"] >= LEADING_WORDS) & (w["word"] != VARIABLE))
-    enough = lambda words: 100 * F.size(F.filter(words, constant)) >= MIN_CONSTANT * F.size(words)
-    template = F.array_join(F.transform("words", lambda w: F.when(constant(w), w["word"]).otherwise(VARIABLE)), " ")
-    templates = materialize(kept.filter(enough(F.col("words")) & enough(own)).select("leaf", "line", "needed", template.alias("template")))
+    # A word is known by the hash of its leaf, place and letters, and those that no other line has stay behind.
+    word = F.struct("key", "n", "own")
+    found = placed.filter("NOT recurs").select("line", (F.col("at") >= LEADING_WORDS).alias("own"), "key").join(shared.hint("merge"), "key")
+    found = found.groupBy("line").agg(F.array_sort(F.collect_list(word)).alias("found"))
+    kept = sized.filter("NOT recurs").select("leaf", "line", "fewest", "size", "own_size", "sketch").join(found.hint("merge"), "line")
+    kept = kept.select("*", F.explode(F.array_distinct(F.array("fewest", F.lit(min_texts)))).alias("needed"))
+    kept = kept.withColumn("constant", F.filter("found", lambda w: w["n"] >= F.col("needed")))
+    enough = lambda words, size: 100 * F.size(words) >= MIN_CONSTANT * F.col(size)
+    masked = kept.filter(enough(F.col("constant"), "size") & enough(F.filter("constant", lambda w: w["own"]), "own_size"))
+    templates = materialize(masked.select("leaf", "line", "needed", "sketch", F.xxhash64(F.col("constant.key")).alias("template")))
     # One text can hold several lines of a template, so their texts are united, not added up.
     texts = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    common = templates.join(distinct.select("leaf", "line", "sketch"), ["leaf", "line"]).groupBy("leaf", "needed", "template").agg(texts.alias("n"))
+    common = templates.groupBy("leaf", "needed", "template").agg(texts.alias("n"))
     common = common.filter(F.col("n") >= F.col("needed")).drop("n")
-    varied = templates.join(common, ["leaf", "needed", "template"]).groupBy("leaf", "line").agg(F.min("template").alias("template"))
+    varied = templates.join(common, ["leaf", "needed", "template"]).select("leaf", "line").distinct()
     return repeated.unionByName(varied)
 
 
@@ -121,7 +134,7 @@ def drop_recurring_lines(docs: DataFrame, text_column: str = "text", min_texts:
     text is known by its hash, so it does not matter how ``docs`` is split when it is read again.
     """
     crowded = crowded_lines(_lines(docs, text_column), min_texts)
-    boilerplate = stored(recurring_lines(crowded, min_texts).select("leaf", "line"))
+    boilerplate = stored(recurring_lines(crowded, min_texts))
     found = crowded.select("text_hash", "at", "leaf", "line").join(boilerplate.hint("merge"), ["leaf", "line"]).select("text_hash", "at").distinct()
     text_hash, dropped, all_lines = (free_name(docs, name) for name in ("text_hash", "dropped", "all_lines"))
     hits = stored(found.groupBy(F.col("text_hash").alias(text_hash)).agg(F.collect_list("at").alias(dropped)))
