@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trikit.functions import color_bits
 from trikit.functions.coloring import Coloring, coloring_params, colorings_frame, first_colorings
-from trikit.operators import estimate
+from trikit.operators import coloring, estimate, triangles
 from trikit.operators.report import triangle_report
 from trikit.plans import text_runs
 
@@ -51,6 +51,35 @@ def test_counts_match_brute_force_for_every_colouring(spark, monkeypatch, block)
             assert row[f"mono_{count}"] == sum(len({color(x) for x in t}) == 1 for t in triangles)
 
 
+@pytest.fixture()
+def stored(monkeypatch):
+    """The out-lists that were stored, with all their rows."""
+    found, store = [], triangles.materialize
+    monkeypatch.setattr(triangles, "materialize", lambda df: found.append(store(df)) or found[-1])
+    return found
+
+
+def _dense(spark):
+    """Two graphs on 14 vertices, their triangles, and 20 colourings."""
+    rng, params = random.Random(3), _params(20)
+    edges = sorted({(g, *pair) for g in (1, 2) for pair in combinations(range(14), 2) if rng.random() < 0.7})
+    closed = [(g, *t) for g in (1, 2) for t in combinations(range(14), 3) if all((g, *pair) in edges for pair in combinations(t, 2))]
+    return spark.createDataFrame([*edges, (3, 5, 5)], "g INT, src BIGINT, dst BIGINT"), closed, params
+
+
+def test_colourings_share_the_stored_lists(spark, stored):
+    edges, closed, params = _dense(spark)
+    rows = coloring.triangles_by_color_all_trials(edges, colorings_frame(spark, params), 3, "g").collect()
+    assert len(stored) == 1 and stored[0].count() <= 2 * 14
+    colors = [Coloring(*p, 3).color_int for p in params]
+    found = {(r["g"], r["trial"], r["color"]): r["triangles"] for r in rows}
+    ends = [(r["g"], r["src"], r["dst"]) for r in edges.collect()]
+    assert found == {
+        (g, t, color(u)): sum(h == g and {color(x) for x in xyz} == {color(u)} for h, *xyz in closed)
+        for t, color in enumerate(colors) for g, u, v in ends if color(u) == color(v)
+    }
+
+
 def test_too_few_colourings_are_an_error(spark):
     colorings = colorings_frame(spark, _params(2))
     edges = spark.createDataFrame([(1, 2)], "src BIGINT, dst BIGINT")

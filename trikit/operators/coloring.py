@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trikit.functions.coloring import color_of, sorted_triple, with_colorings
-from trikit.operators.edges import _keys, fill_keys, vertices
-from trikit.operators.triangles import triangle_count
+from trikit.operators.edges import _keys, fill_keys, simple_edges, vertices
+from trikit.operators.triangles import _closed_wedges, count_closed, oriented_adjacency, triangle_count
 
 
 def _non_null(edges: DataFrame) -> DataFrame:
@@ -95,31 +95,37 @@ def triangles_by_color(edges: DataFrame, a, b, num_colors, keys: Sequence[str] |
     return triangle_count(simple, [*keys, "color"], key_table=pairs, is_simple=True)
 
 
-def mono_pairs_all_trials(edges: DataFrame, colorings: DataFrame, num_colors, keys: list[str]) -> DataFrame:
-    """``(*keys, trial, color, u, v)``: distinct same-colour pairs under every colouring.
+def _color_classes(edges: DataFrame, colorings: DataFrame, num_colors, keys: list[str]) -> DataFrame:
+    """``(*keys, trial, color)``: the colour classes that hold a row under each colouring.
 
-    Pairs are made distinct once, before they are coloured. Each is then repeated once per
-    colouring and filtered in the same stage, so only about ``T / C`` times the distinct pairs
-    go on to the triangle core, however often the rows repeat them.
+    Rows are coloured where they are read; only the distinct classes are shuffled.
     """
-    pairs = _non_null(edges).select(*keys, F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")).distinct()
-    rep = with_colorings(pairs, colorings)
     color = lambda end: color_of(F.col(end), F.col("a"), F.col("b"), num_colors)
-    return rep.select(*keys, "trial", color("u").alias("color"), color("v").alias("_cv"), "u", "v").where("color = _cv").drop("_cv")
+    rows = with_colorings(_non_null(edges).select(*keys, "src", "dst"), colorings)
+    return rows.select(*keys, "trial", color("src").alias("color"), color("dst").alias("_cd")).where("color = _cd").drop("_cd").distinct()
 
 
 def triangles_by_color_all_trials(
-    edges: DataFrame, colorings: DataFrame, num_colors: int, keys: Sequence[str] | str | None = None
+    edges: DataFrame, colorings: DataFrame, num_colors: int, keys: Sequence[str] | str | None = None, empty_classes: bool = True
 ) -> DataFrame:
     """``(*keys, trial, color, triangles)``: :func:`triangles_by_color` for every colouring.
 
-    All colourings run in one plan: the colouring is one more key of the triangle core, so
-    the trials share every shuffle instead of running as separate jobs.
+    All colourings run in one plan. The edges are pointed and gathered to out-lists once, by the
+    degrees in the whole graph; any such order finds every triangle of a colour class once. Each
+    list is then cut to the neighbours of its vertex's colour, per colouring and where it is
+    stored. So no colouring shuffles edges of its own, only the wedges inside its classes.
+    Without ``empty_classes`` only classes with a triangle have a row.
     """
     keys = _keys(keys)
-    pairs = mono_pairs_all_trials(edges, colorings, num_colors, keys)
-    simple = pairs.where(F.col("u") != F.col("v"))
-    return triangle_count(simple, [*keys, "trial", "color"], key_table=pairs, is_simple=True)
+    adj = with_colorings(oriented_adjacency(simple_edges(edges, keys), keys), colorings)
+    color = lambda x: color_of(x, F.col("a"), F.col("b"), num_colors)
+    own = adj.select(*keys, "trial", "a", "b", "s", "out", color(F.col("s")).alias("color"))
+    same = F.filter("out", lambda x: color(x) == F.col("color"))
+    classes = [*keys, "trial", "color"]
+    # The list leaves through a one-element generator, so that the filter on its size reads it.
+    own = own.select(*classes, "s", F.explode(F.array(same)).alias("out")).where(F.size("out") > 0)
+    counts = count_closed(_closed_wedges(own, classes, with_source=False), classes)
+    return fill_keys(counts, _color_classes(edges, colorings, num_colors, keys), classes, ["triangles"]) if empty_classes else counts
 
 
 def color_class_load(edges: DataFrame, a, b, num_colors, keys: Sequence[str] | str | None = None) -> DataFrame:
@@ -221,7 +227,6 @@ __all__ = [
     "color_triple_edges",
     "triangles_by_color",
     "triangles_by_color_all_trials",
-    "mono_pairs_all_trials",
     "color_class_load",
     "triple_group_load",
     "sparsification_ratio",

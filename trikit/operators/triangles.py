@@ -110,6 +110,11 @@ def _closed_wedges(adj: DataFrame, keys: list[str], with_source: bool) -> DataFr
     return closed.where(F.size("common") > 0)
 
 
+def count_closed(closed: DataFrame, keys: list[str]) -> DataFrame:
+    """``(*keys, triangles)`` from closed wedges; keys without any have no row."""
+    return closed.groupBy(*keys).agg(F.sum(F.size("common")).cast("bigint").alias("triangles"))
+
+
 def list_triangles(
     edges: DataFrame,
     keys: Sequence[str] | str | None = None,
@@ -144,11 +149,7 @@ def triangle_count(
     """
     keys = _keys(keys)
     adj = oriented_adjacency(_simple(edges, keys, is_simple), keys)
-    counts = (
-        _closed_wedges(adj, keys, with_source=False)
-        .groupBy(*keys)
-        .agg(F.sum(F.size("common")).cast("bigint").alias("triangles"))
-    )
+    counts = count_closed(_closed_wedges(adj, keys, with_source=False), keys)
     if not keys:
         return counts.select(F.coalesce(F.col("triangles"), F.lit(0).cast("bigint")).alias("triangles"))
     if key_table is None:
