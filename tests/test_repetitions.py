@@ -80,6 +80,16 @@ def test_colourings_share_the_stored_lists(spark, stored):
     }
 
 
+def test_repeated_estimates_gather_edges_once(spark, stored):
+    edges, closed, params = _dense(spark)
+    rows = estimate.approx_trials(edges, colorings_frame(spark, params), 3, "g").collect()
+    assert len(stored) == 1 and stored[0].count() <= 2 * 14
+    assert {(r["g"], r["trial"]): r["estimate"] for r in rows} == {
+        (g, t): 9 * sum(h == g and len({Coloring(*p, 3).color_int(x) for x in xyz}) == 1 for h, *xyz in closed)
+        for t, p in enumerate(params) for g in (1, 2, 3)
+    }
+
+
 def test_too_few_colourings_are_an_error(spark):
     colorings = colorings_frame(spark, _params(2))
     edges = spark.createDataFrame([(1, 2)], "src BIGINT, dst BIGINT")

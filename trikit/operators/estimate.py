@@ -87,7 +87,7 @@ def approx_trials(
         counts = _fill_trials(mono_counts_by_trial(edges, colorings, [num_colors], keys), edges, colorings, keys, key_table)
         est = counts.select(*keys, "trial", (F.col(f"mono_{num_colors}") * _scale(num_colors)).cast("bigint").alias("estimate"))
     elif plan == "sparsify":
-        per_class = triangles_by_color_all_trials(edges, colorings, num_colors, keys)
+        per_class = triangles_by_color_all_trials(edges, colorings, num_colors, keys, empty_classes=False)
         est = per_class.groupBy(*keys, "trial").agg(
             (F.sum("triangles") * _scale(num_colors)).cast("bigint").alias("estimate")
         )
