@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from itertools import combinations
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,6 +91,14 @@ def test_repeated_estimates_gather_edges_once(spark, stored):
     }
 
 
+def test_median_estimate_gathers_edges_once(spark, stored):
+    edges, closed, params = _dense(spark)
+    rows = estimate.median_triangle_estimate(edges, colorings_frame(spark, params), 3, "g").collect()
+    assert len(stored) == 1 and stored[0].count() <= 2 * 14
+    each = lambda g: [9 * sum(h == g and len({Coloring(*p, 3).color_int(x) for x in xyz}) == 1 for h, *xyz in closed) for p in params]
+    assert {r["g"]: r["estimate"] for r in rows} == {g: median(each(g)) for g in (1, 2, 3)}
+
+
 def test_too_few_colourings_are_an_error(spark):
     colorings = colorings_frame(spark, _params(2))
     edges = spark.createDataFrame([(1, 2)], "src BIGINT, dst BIGINT")

@@ -8,10 +8,11 @@ value and make no unbiasedness claim.
 
 Two plans compute the same values:
 
-* **Sparsify, then count** (:func:`approx_triangle_count`, :func:`approx_trials`): filter the
-  edges to same-colour pairs before the first shuffle and count triangles inside each colour
-  class. This is the estimator's own method and the cheap one when the exact count is out
-  of reach: each trial handles about ``1 / C`` of the edges.
+* **Sparsify, then count** (:func:`approx_triangle_count`, :func:`approx_trials`): keep only
+  same-colour edges and count triangles inside each colour class. This is the estimator's own
+  method and the cheap one when the exact count is out of reach: each trial handles about
+  ``1 / C`` of the edges. One colouring filters the edges before the first shuffle; many share
+  one set of out-lists and cut these.
 * **Count once, colour the triangles** (:func:`estimate_error`, :func:`estimate_sweep`):
   when the exact count is wanted anyway, every triangle is checked under 64 colourings at a
   time in one map-side aggregate. Each colouring then costs a fraction of an operation per
@@ -75,9 +76,9 @@ def approx_trials(
     share state because each row carries its own ``a`` and ``b``. A trial that finds no
     same-colour triangle still gets its row with estimate 0.
 
-    Two plans give identical numbers. The default, ``'sparsify'``, filters the edges to same-colour pairs
-    per trial and counts inside each colour class: about ``T / C`` times the edges and
-    ``T / C**2`` times the wedges pass through the triangle core. ``'count_once'`` runs the
+    Two plans give identical numbers. The default, ``'sparsify'``, gathers the edges to out-lists once,
+    cuts these to same-colour neighbours per trial and counts inside each colour class: about
+    ``T / C**2`` times the wedges are closed. ``'count_once'`` runs the
     core once and colours each closed wedge under every trial in a map-side aggregate, which
     pays off for very many trials.
     """
