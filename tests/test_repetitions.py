@@ -13,7 +13,7 @@ from trikit.functions import color_bits
 from trikit.functions.coloring import Coloring, coloring_params, colorings_frame, first_colorings
 from trikit.operators import coloring, estimate, triangles
 from trikit.operators.report import triangle_report
-from trikit.plans import text_runs
+from trikit.plans import catalog, text_runs
 
 
 def _params(number, seed=1):
@@ -99,6 +99,14 @@ def test_median_estimate_gathers_edges_once(spark, stored):
     assert {r["g"]: r["estimate"] for r in rows} == {g: median(each(g)) for g in (1, 2, 3)}
 
 
+def test_fresh_colourings_gather_edges_once(spark, stored, tmp_path):
+    edges, closed, _ = _dense(spark)
+    edges.selectExpr("bigint(g) AS graph_id", "src", "dst").write.parquet(str(tmp_path / "graph_edges.parquet"))
+    rows = catalog.approx_triangle_count_unseeded(spark, str(tmp_path), num_colors=1, repetitions=20).collect()
+    assert len(stored) == 1 and stored[0].count() <= 2 * 14
+    assert {r["graph_id"]: r["estimate"] for r in rows} == {g: sum(t[0] == g for t in closed) for g in (1, 2, 3)}
+
+
 def test_too_few_colourings_are_an_error(spark):
     colorings = colorings_frame(spark, _params(2))
     edges = spark.createDataFrame([(1, 2)], "src BIGINT, dst BIGINT")
