@@ -93,3 +93,10 @@ def test_degrees_that_allow_one_graph_only(spark):
     assert one["triangles"] == 14190 and one["random_triangles"] == pytest.approx(14190, rel=0.01)
     [none] = triangle_significance(spark.createDataFrame([], "src BIGINT, dst BIGINT")).collect()
     assert tuple(none) == (0, 0.0)
+
+
+def test_pairs_are_counted_where_a_vertex_receives_its_lists(spark):
+    rows = [(g, *e) for g, edges in _graphs().items() for e in edges]
+    plan = missing_links(spark.createDataFrame(rows, SCHEMA), "g")._jdf.queryExecution().executedPlan().toString()
+    # Above the step that forms pairs, only the best suggestions are shuffled.
+    assert [line for line in plan[: plan.index("posexplode(ids")].splitlines() if "Exchange" in line and "REPARTITION_BY_COL" not in line] == []
