@@ -70,6 +70,13 @@ def test_triangles_are_intersected_once(spark, sf_small):
         assert len(re.findall(r"array_intersect\(", _plan(df))) == 1
 
 
+def test_wedges_are_not_sorted(spark, sf_small):
+    """Wedges outgrow the edges, so they stream past the out-lists instead of filling a task's memory."""
+    lines = _plan(catalog.list_triangles(spark, sf_small)).splitlines()
+    assert any("ShuffledHashJoin" in line for line in lines)
+    assert not any("Sort" in line for line in lines)
+
+
 def test_edges_of_a_hub_are_split(spark):
     """A star's edges all meet at one vertex, yet no task joins them all with its degree."""
     settings = {

@@ -103,7 +103,8 @@ def _closed_wedges(adj: DataFrame, keys: list[str], with_source: bool) -> DataFr
     wedges = pos_t.select(*keys, *(["s"] if with_source else []), "t", rest.alias("rest")).where(
         F.size("rest") > 0
     )
-    nb = adj.select(*keys, F.col("s").alias("t"), F.col("out").alias("nb"))
+    # Each vertex has one out-list, so these are the side to hold in memory; the wedges stream past.
+    nb = adj.select(*keys, F.col("s").alias("t"), F.col("out").alias("nb")).hint("shuffle_hash")
     closed = wedges.join(nb, [*keys, "t"]).select(
         *keys,
         *(["s"] if with_source else []),
